@@ -180,21 +180,32 @@ def rule_problems(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sector
     return out
 
 
-def _count_rows(named: dict[str, DataFrame]) -> dict[str, int]:
-    parts = [df.select(F.lit(name).alias("name")) for name, df in named.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {row["name"]: row["count"] for row in union.groupBy("name").count().collect()}
+def _check(named: dict[str, DataFrame], problems: DataFrame) -> dict[str, int]:
+    """Raise RuleError listing the first problems; otherwise return the row counts.
+
+    Problems and counts come back from one small job.
+    """
+    parts = [
+        df.select(F.lit(name).alias("kind"), F.lit("rows").alias("problem"), F.lit(None).cast("string").alias("detail"))
+        for name, df in named.items()
+    ]
+    union = problems.withColumn("_order", F.lit(0))
+    for p in parts:
+        union = union.unionByName(p.withColumn("_order", F.lit(1)))
+    counted = union.groupBy("_order", "kind", "problem", "detail").agg(F.count(F.lit(1)).alias("n"))
+    rows = counted.orderBy("_order").limit(_REPORTED_PROBLEMS + len(named)).collect()
+    found = [r for r in rows if r["_order"] == 0]
+    if found:
+        listed = "; ".join(f"{p['kind']}: {p['problem']} {p['detail']}" for p in found[:_REPORTED_PROBLEMS])
+        raise RuleError(f"rule tables refused: {listed}")
+    counts = {r["kind"]: r["n"] for r in rows if r["_order"] == 1}
     return {name: counts.get(name, 0) for name in named}
 
 
-def validate_rules(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> None:
-    """Raise RuleError listing the first problems, if there are any."""
-    problems = rule_problems(tariffs, caps, floors, sectors).limit(_REPORTED_PROBLEMS).collect()
-    if problems:
-        listed = "; ".join(f"{p['kind']}: {p['problem']} {p['detail']}" for p in problems)
-        raise RuleError(f"rule tables refused: {listed}")
+def validate_rules(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> dict[str, int]:
+    """Raise RuleError listing the first problems, if any; return the row counts."""
+    named = {"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": sectors}
+    return _check(named, rule_problems(tariffs, caps, floors, sectors))
 
 
 def load_rules(
@@ -209,8 +220,7 @@ def load_rules(
     caps = typed_caps(cap_rules)
     floors = typed_floors(floor_rules)
     dim = typed_sectors(sectors)
-    validate_rules(tariffs, caps, floors, dim)
-    sizes = _count_rows({"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": dim})
+    sizes = validate_rules(tariffs, caps, floors, dim)
     return RuleSet(
         tariffs=tariffs.select("sector", "sector_key", "stratum", "rate"),
         caps=caps.select("year", "sector", "sector_key", "cap_amount"),
@@ -260,7 +270,10 @@ def load_compat_rules(
         "sector_name",
         F.col("sector_name").alias("sector_key"),
     )
-    sizes = _count_rows({"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": dim})
+    empty = tariffs.where(F.lit(False)).select(
+        F.lit("").alias("kind"), F.lit("").alias("problem"), F.lit(None).cast("string").alias("detail")
+    )
+    sizes = _check({"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": dim}, empty)
     return RuleSet(tariffs, caps, floors, dim, sizes, max_broadcast_rows)
 
 

@@ -12,8 +12,11 @@ partitions, and works in three steps over that single shuffle:
    count);
 3. each partition adds running totals locally, in order, starting from its carry.
 
-Steps 1 and 3 read the same shuffle output. Order keys must make the order total
-where it matters; ties are numbered in an arbitrary but consistent way.
+The range-partitioned rows are checkpointed once to the shared checkpoint
+folder, tagged with their partition, so steps 1 and 3 read the very same
+partitions and a lost executor recomputes nothing from a new shuffle. Order keys
+must make the order total where it matters; ties are numbered in an arbitrary
+but consistent way.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.session import shuffle_partitions
+from chargeflow.session import checkpoint_root, shuffle_partitions
 
 _PART = "_rt_part"
 _CARRY_GROUP = "_rt_carry_group"
@@ -101,7 +104,13 @@ def running_totals(
     group_type = df.schema[within].dataType if within else T.IntegerType()
     base_cols = df.columns
 
-    ranged = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     def group_array(pdf: pd.DataFrame) -> np.ndarray:
         if within:

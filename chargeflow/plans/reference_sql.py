@@ -380,3 +380,18 @@ RENAME_COLUMNS_SQL = """
 SELECT id AS "ID", year AS "YEAR", sector_id AS "SECTOR_ID", stratum AS "STRATUM", consumption AS "CONSUMPTION",
        rate AS "RATE", charge AS "CALCULATED_RATE" FROM consumption_facts
 """
+
+LOAD_RULE_TABLES_SQL = """
+SELECT 'tariff' AS kind, trim(sector, ' \\t\\u00a0') AS sector, TRY_CAST(trim(stratum) AS INTEGER) AS stratum,
+       CAST(NULL AS INTEGER) AS year,
+       CAST(TRY_CAST(replace(replace(replace(trim(rate_text), '"', ''), '%', ''), ',', '.') AS DECIMAL(7,2)) AS DECIMAL(18,2)) AS value
+FROM tariff_rules
+UNION ALL
+SELECT 'cap', trim(sector, ' \\t\\u00a0'), NULL, TRY_CAST(trim(year) AS INTEGER),
+       TRY_CAST(replace(replace(replace(trim(cap_text), '"', ''), '.', ''), ',', '.') AS DECIMAL(18,2))
+FROM cap_rules
+UNION ALL
+SELECT 'floor', NULL, NULL, TRY_CAST(trim(year) AS INTEGER),
+       TRY_CAST(replace(replace(replace(trim(floor_text), '"', ''), '.', ''), ',', '.') AS DECIMAL(18,2))
+FROM floor_rules
+"""

@@ -20,6 +20,7 @@ CASES = {
     "normalize_key": (rating.normalize_key, sql.NORMALIZE_KEY_SQL),
     "parse_locale_money": (rating.parse_locale_money, sql.PARSE_LOCALE_MONEY_SQL),
     "parse_locale_percent": (rating.parse_locale_percent, sql.PARSE_LOCALE_PERCENT_SQL),
+    "load_rule_tables": (rating.load_rule_tables, sql.LOAD_RULE_TABLES_SQL),
     "rename_columns": (rating.rename_columns, sql.RENAME_COLUMNS_SQL),
     "rerate_loaded_facts": (rating.rerate_loaded_facts, sql.RERATE_LOADED_FACTS_SQL),
     "number_rows": (batches.number_rows, sql.NUMBER_ROWS_SQL),

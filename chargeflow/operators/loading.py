@@ -25,6 +25,8 @@ from chargeflow.session import checkpoint_root, work_dir
 from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 LOAD_ID = "load_id"
+# Partitions over which rows without an id are spread in the duplicate join.
+NULL_ID_SALTS = 64
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
 
 
@@ -44,25 +46,38 @@ def classify(
     keep="first" accepts the earliest valid arrival per id and rejects the others
     as duplicate_id; keep="last" accepts the latest. Valid rows whose id is in
     loaded_ids (ids loaded before) are rejected with loaded_reason.
+
+    The winner per id is a partial aggregate over the valid rows; one left join
+    then marks every row. Rows without an id get a salt in the join key, so they
+    spread over partitions instead of meeting under one null key.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     df = with_row_ref(rated).withColumn("reason", row_reason(rated))
-    valid = df.where(F.col("reason").isNull())
     pick = F.min if keep == "first" else F.max
-    chosen = valid.groupBy("id").agg(pick(arrival_key()).alias("_chosen"))
+    chosen = (
+        df.where(F.col("reason").isNull())
+        .groupBy(F.col("id").alias("_cid"))
+        .agg(pick(arrival_key()).alias("_chosen"))
+        .withColumn("_csalt", F.lit(0))
+    )
     if loaded_ids is not None:
         loaded = loaded_ids.select(F.col("id").alias("_loaded_id")).distinct()
-        chosen = chosen.join(loaded, F.col("id") == F.col("_loaded_id"), "left")
+        chosen = chosen.join(loaded, F.col("_cid") == F.col("_loaded_id"), "left")
         already = F.col("_loaded_id").isNotNull()
     else:
         chosen = chosen.withColumn("_loaded_id", F.lit(None).cast("string"))
         already = F.lit(False)
-    decided = valid.drop("reason").join(chosen, "id").withColumn(
-        "reason",
-        F.when(already, F.lit(loaded_reason)).when(arrival_key() != F.col("_chosen"), F.lit("duplicate_id")),
-    ).drop("_chosen", "_loaded_id")
-    return df.where(F.col("reason").isNotNull()).unionByName(decided)
+    salt = F.when(F.col("id").isNull(), F.pmod(F.xxhash64(ROW_REF), F.lit(NULL_ID_SALTS)) + 1).otherwise(0)
+    marked = df.withColumn("_salt", salt).join(
+        chosen, (F.col("id") == F.col("_cid")) & (F.col("_salt") == F.col("_csalt")), "left"
+    )
+    reason = F.coalesce(
+        F.col("reason"),
+        F.when(already, F.lit(loaded_reason)),
+        F.when(arrival_key() != F.col("_chosen"), F.lit("duplicate_id")),
+    )
+    return marked.withColumn("reason", reason).drop("_salt", "_cid", "_chosen", "_csalt", "_loaded_id")
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:

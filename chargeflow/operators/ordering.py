@@ -12,6 +12,10 @@ partitions, and works in three steps over that single shuffle:
    count);
 3. each partition adds running totals locally, in order, starting from its carry.
 
+When a first, cheap aggregate shows that the largest group (or the whole table,
+without groups) has at most `max_rows_per_task` rows, a plain window does the
+same work, since then no task can receive more than that bound.
+
 The range-partitioned rows are checkpointed once to the shared checkpoint
 folder, tagged with their partition, so steps 1 and 3 read the very same
 partitions and a lost executor recomputes nothing from a new shuffle. Order keys
@@ -31,6 +35,9 @@ from pyspark.sql import types as T
 
 from chargeflow.session import checkpoint_root, shuffle_partitions
 
+# Largest group that one task may number with a window.
+DEFAULT_MAX_ROWS_PER_TASK = 2_000_000
+
 _PART = "_rt_part"
 _CARRY_GROUP = "_rt_carry_group"
 _CARRY = "_rt_carry_"
@@ -79,6 +86,26 @@ def _segmented(groups: np.ndarray, values: np.ndarray, start_group, start_total)
     return out
 
 
+def _largest_group(df: DataFrame, within: str | None) -> int:
+    """Rows of the largest group, or of the whole table without groups."""
+    if within is None:
+        return df.count()
+    row = df.groupBy(within).count().agg(F.max("count").alias("m")).collect()[0]
+    return row["m"] or 0
+
+
+def _window_totals(df, order_by, within, count_as, sums, types) -> DataFrame:
+    """The same totals by one window per group, for groups of bounded size."""
+    w = Window.orderBy(*order_by) if within is None else Window.partitionBy(within).orderBy(*order_by)
+    frame = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = df
+    if count_as:
+        out = out.withColumn(count_as, F.row_number().over(w).cast(types[count_as]))
+    for name, src in sums.items():
+        out = out.withColumn(name, F.sum(src).over(frame).cast(types[name]))
+    return out
+
+
 def running_totals(
     df: DataFrame,
     order_by: Sequence[str],
@@ -86,6 +113,7 @@ def running_totals(
     count_as: str | None = None,
     sums: dict[str, str] | None = None,
     num_partitions: int | None = None,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add running totals to every row, in order of `order_by` within `within`.
 
@@ -98,9 +126,11 @@ def running_totals(
     measures = ([count_as] if count_as else []) + list(sums)
     if not measures:
         raise ValueError("running_totals needs count_as or sums")
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = ([within] if within else []) + list(order_by)
     types = _measure_types(df, count_as, sums)
+    if num_partitions is None and _largest_group(df, within) <= max_rows_per_task:
+        return _window_totals(df, order_by, within, count_as, sums, types)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     group_type = df.schema[within].dataType if within else T.IntegerType()
     base_cols = df.columns
 

@@ -135,77 +135,100 @@ def rule_rows(tariffs: DataFrame, caps: DataFrame, floors: DataFrame) -> DataFra
     )
 
 
+def _row_problem(checks: list[tuple[F.Column, str, F.Column]]) -> tuple[F.Column, F.Column]:
+    """The first failing check of a row, as (problem, offending text)."""
+    problem, detail = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for cond, name, text in reversed(checks):
+        problem = F.when(cond, F.lit(name)).otherwise(problem)
+        detail = F.when(cond, text.cast("string")).otherwise(detail)
+    return problem, detail
+
+
+def _not(valid: F.Column) -> F.Column:
+    return ~F.coalesce(valid, F.lit(False))
+
+
+def rule_keys(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Every rule and sector row as (kind, key_text, key_a, key_b, problem, detail)."""
+
+    def rows(df, kind, key_text, key_a, key_b, checks):
+        problem, detail = _row_problem(checks)
+        return df.select(
+            F.lit(kind).alias("kind"),
+            key_text.cast("string").alias("key_text"),
+            key_a.cast("int").alias("key_a"),
+            key_b.cast("int").alias("key_b"),
+            problem.alias("problem"),
+            detail.alias("detail"),
+        )
+
+    no_int = F.lit(None).cast("int")
+    malformed_year = F.col("year_text").isNotNull() & _not(int_text_is_valid("year_text"))
+    return (
+        rows(tariffs, "tariffs", F.col("sector_key"), F.col("stratum"), no_int, [
+            (_not(percent_text_is_valid("rate_text")), "malformed rate", F.col("rate_text")),
+            (F.col("rate").isNull(), "rate out of range", F.col("rate_text")),
+            (F.col("stratum_text").isNotNull() & _not(int_text_is_valid("stratum_text")), "malformed stratum",
+             F.col("stratum_text")),
+        ])
+        .unionByName(rows(caps, "caps", F.col("sector_key"), F.col("year"), no_int, [
+            (_not(money_text_is_valid("cap_text")), "malformed cap", F.col("cap_text")),
+            (malformed_year, "malformed year", F.col("year_text")),
+        ]))
+        .unionByName(rows(floors, "floors", F.lit(None).cast("string"), F.col("year"), no_int, [
+            (_not(money_text_is_valid("floor_text")), "malformed floor", F.col("floor_text")),
+            (malformed_year, "malformed year", F.col("year_text")),
+        ]))
+        .unionByName(rows(sectors, "sectors", F.col("sector_key"), no_int, no_int, [
+            (F.col("sector_id").isNull(), "missing sector id", F.col("sector_name")),
+        ]))
+        .unionByName(rows(sectors, "sector_ids", F.lit(None).cast("string"), F.col("sector_id"), no_int, []))
+    )
+
+
 def rule_problems(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per problem: kind, problem, detail. Empty when the rules are usable."""
+    keys = rule_keys(tariffs, caps, floors, sectors)
+    return _problems(keys.groupBy("kind", "key_text", "key_a", "key_b").agg(
+        F.count(F.lit(1)).alias("n"), F.max("problem").alias("problem"), F.max("detail").alias("detail")
+    ))
 
-    def bad(df, kind, cond, problem, detail):
-        return df.where(cond).select(
-            F.lit(kind).alias("kind"), F.lit(problem).alias("problem"), detail.cast("string").alias("detail")
-        )
-
-    malformed = [
-        bad(tariffs, "tariff", ~F.coalesce(percent_text_is_valid("rate_text"), F.lit(False)),
-            "malformed rate", F.col("rate_text")),
-        bad(tariffs, "tariff", F.col("rate").isNull() & F.col("rate_text").isNotNull()
-            & percent_text_is_valid("rate_text"), "rate out of range", F.col("rate_text")),
-        bad(tariffs, "tariff", F.col("stratum_text").isNotNull() & ~F.coalesce(int_text_is_valid("stratum_text"), F.lit(False)),
-            "malformed stratum", F.col("stratum_text")),
-        bad(caps, "cap", ~F.coalesce(money_text_is_valid("cap_text"), F.lit(False)),
-            "malformed cap", F.col("cap_text")),
-        bad(caps, "cap", F.col("year_text").isNotNull() & ~F.coalesce(int_text_is_valid("year_text"), F.lit(False)),
-            "malformed year", F.col("year_text")),
-        bad(floors, "floor", ~F.coalesce(money_text_is_valid("floor_text"), F.lit(False)),
-            "malformed floor", F.col("floor_text")),
-        bad(floors, "floor", F.col("year_text").isNotNull() & ~F.coalesce(int_text_is_valid("year_text"), F.lit(False)),
-            "malformed year", F.col("year_text")),
-    ]
-
-    def repeated(df, kind, keys):
-        return (
-            df.groupBy(*keys).count().where("count > 1")
-            .select(F.lit(kind).alias("kind"), F.lit("repeated key").alias("problem"),
-                    F.to_json(F.struct(*keys)).alias("detail"))
-        )
 
-    repeats = [
-        repeated(tariffs, "tariff", ["sector_key", "stratum"]),
-        repeated(caps, "cap", ["year", "sector_key"]),
-        repeated(floors, "floor", ["year"]),
-        repeated(sectors, "sector", ["sector_key"]),
-        repeated(sectors, "sector", ["sector_id"]),
-    ]
-    out = malformed[0]
-    for df in malformed[1:] + repeats:
-        out = out.unionByName(df)
-    return out
+def _problems(per_key: DataFrame) -> DataFrame:
+    repeated = per_key.where(F.col("n") > 1).select(
+        "kind", F.lit("repeated key").alias("problem"),
+        F.to_json(F.struct("key_text", "key_a", "key_b")).alias("detail"),
+    )
+    malformed = per_key.where(F.col("problem").isNotNull()).select("kind", "problem", "detail")
+    return repeated.unionByName(malformed)
 
 
-def _check(named: dict[str, DataFrame], problems: DataFrame) -> dict[str, int]:
-    """Raise RuleError listing the first problems; otherwise return the row counts.
+def _check(keys: DataFrame, kinds: list[str], strict: bool) -> dict[str, int]:
+    """Raise RuleError listing the first problems (strict only); return row counts.
 
-    Problems and counts come back from one small job.
+    Problems and counts come from one small job over the union of the tables.
     """
-    parts = [
-        df.select(F.lit(name).alias("kind"), F.lit("rows").alias("problem"), F.lit(None).cast("string").alias("detail"))
-        for name, df in named.items()
-    ]
-    union = problems.withColumn("_order", F.lit(0))
-    for p in parts:
-        union = union.unionByName(p.withColumn("_order", F.lit(1)))
-    counted = union.groupBy("_order", "kind", "problem", "detail").agg(F.count(F.lit(1)).alias("n"))
-    rows = counted.orderBy("_order").limit(_REPORTED_PROBLEMS + len(named)).collect()
-    found = [r for r in rows if r["_order"] == 0]
-    if found:
-        listed = "; ".join(f"{p['kind']}: {p['problem']} {p['detail']}" for p in found[:_REPORTED_PROBLEMS])
+    per_key = keys.groupBy("kind", "key_text", "key_a", "key_b").agg(
+        F.count(F.lit(1)).alias("n"), F.max("problem").alias("problem"), F.max("detail").alias("detail")
+    )
+    counts = per_key.groupBy("kind").agg(F.sum("n").alias("n")).select(
+        F.lit(1).alias("_order"), "kind", F.lit("rows").alias("problem"), F.col("n").cast("string").alias("detail")
+    )
+    found = _problems(per_key).select(F.lit(0).alias("_order"), "kind", "problem", "detail") if strict else None
+    union = counts if found is None else found.unionByName(counts)
+    rows = union.orderBy("_order").limit(_REPORTED_PROBLEMS + len(kinds) + 1).collect()
+    problems = [r for r in rows if r["_order"] == 0]
+    if problems:
+        listed = "; ".join(f"{p['kind']}: {p['problem']} {p['detail']}" for p in problems[:_REPORTED_PROBLEMS])
         raise RuleError(f"rule tables refused: {listed}")
-    counts = {r["kind"]: r["n"] for r in rows if r["_order"] == 1}
-    return {name: counts.get(name, 0) for name in named}
+    got = {r["kind"]: int(r["detail"]) for r in rows if r["_order"] == 1}
+    return {k: got.get(k, 0) for k in kinds}
 
 
 def validate_rules(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> dict[str, int]:
     """Raise RuleError listing the first problems, if any; return the row counts."""
-    named = {"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": sectors}
-    return _check(named, rule_problems(tariffs, caps, floors, sectors))
+    keys = rule_keys(tariffs, caps, floors, sectors)
+    return _check(keys, ["tariffs", "caps", "floors", "sectors"], strict=True)
 
 
 def load_rules(
@@ -270,10 +293,16 @@ def load_compat_rules(
         "sector_name",
         F.col("sector_name").alias("sector_key"),
     )
-    empty = tariffs.where(F.lit(False)).select(
-        F.lit("").alias("kind"), F.lit("").alias("problem"), F.lit(None).cast("string").alias("detail")
+    no_int = F.lit(None).cast("int")
+    keys = (
+        tariffs.select(F.lit("tariffs").alias("kind"), F.col("sector_key").alias("key_text"), F.col("stratum").alias("key_a"))
+        .unionByName(caps.select(F.lit("caps").alias("kind"), F.col("sector").alias("key_text"), F.col("year").alias("key_a")))
+        .unionByName(floors.select(F.lit("floors").alias("kind"), F.lit(None).cast("string").alias("key_text"), F.col("year").alias("key_a")))
+        .unionByName(dim.select(F.lit("sectors").alias("kind"), F.col("sector_key").alias("key_text"), no_int.alias("key_a")))
+        .select("kind", "key_text", "key_a", no_int.alias("key_b"),
+                F.lit(None).cast("string").alias("problem"), F.lit(None).cast("string").alias("detail"))
     )
-    sizes = _check({"tariffs": tariffs, "caps": caps, "floors": floors, "sectors": dim}, empty)
+    sizes = _check(keys, ["tariffs", "caps", "floors", "sectors"], strict=False)
     return RuleSet(tariffs, caps, floors, dim, sizes, max_broadcast_rows)
 
 

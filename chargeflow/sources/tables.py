@@ -16,6 +16,9 @@ SECTORS = "sectors"
 
 ROW_REF = "row_ref"
 
+# Validated rule sets of this process, by application, folder, mode and file stamps.
+_RULE_SETS: dict[tuple, RuleSet] = {}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -72,12 +75,41 @@ class Tables:
     def rule_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.table(TARIFF_RULES), self.table(CAP_RULES), self.table(FLOOR_RULES)
 
+    def stamps(self, names: tuple[str, ...]) -> tuple:
+        """Modification time and size of every file of the named tables."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            files = path.getFileSystem(conf).listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                out.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+        return tuple(sorted(out))
+
+    def _memo(self, mode: str, build) -> RuleSet:
+        names = (TARIFF_RULES, CAP_RULES, FLOOR_RULES, SECTORS)
+        key = (self.spark.sparkContext.applicationId, self.root, mode, self.stamps(names))
+        if key not in _RULE_SETS:
+            _RULE_SETS[key] = build()
+        return _RULE_SETS[key]
+
     def rules(self) -> RuleSet:
-        """Validated, typed rules; raises RuleError on repeated keys or bad values."""
-        tariffs, caps, floors = self.rule_tables()
-        return load_rules(tariffs, caps, floors, self.sectors())
+        """Validated, typed rules; raises RuleError on repeated keys or bad values.
+
+        A rule set is validated once per application while its files are unchanged.
+        """
+        def build():
+            tariffs, caps, floors = self.rule_tables()
+            return load_rules(tariffs, caps, floors, self.sectors())
+
+        return self._memo("exact", build)
 
     def compat_rules(self) -> RuleSet:
         """Rules as the original job read them: single precision, unchecked."""
-        tariffs, caps, floors = self.rule_tables()
-        return load_compat_rules(tariffs, caps, floors, self.sectors())
+        def build():
+            tariffs, caps, floors = self.rule_tables()
+            return load_compat_rules(tariffs, caps, floors, self.sectors())
+
+        return self._memo("compat", build)

@@ -33,5 +33,5 @@ def file_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def file_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    rules = t.rules()
+    rules = t.rules(("tariffs", "sectors"))
     return history.file_quality(join_tariff(encode_sector(t.readings(), rules), rules))

@@ -22,7 +22,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.orphans(t.facts(), t.rules()).select("id", "sector_id")
+    return quality.orphans(t.facts(), t.rules(("sectors",))).select("id", "sector_id")
 
 
 def check_column_types(spark: SparkSession, root: str) -> DataFrame:

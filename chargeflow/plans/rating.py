@@ -47,33 +47,33 @@ def rename_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def join_tariff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _join_tariff(t.readings(), t.rules()).select("file_name", "line_no", "id", "sector", "stratum", "rate")
+    return _join_tariff(t.readings(), t.rules(("tariffs",))).select("file_name", "line_no", "id", "sector", "stratum", "rate")
 
 
 def join_cap(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _join_cap(t.readings(), t.rules()).select("file_name", "line_no", "year", "sector", "cap_amount")
+    return _join_cap(t.readings(), t.rules(("caps",))).select("file_name", "line_no", "year", "sector", "cap_amount")
 
 
 def join_floor(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _join_floor(t.readings(), t.rules()).select("file_name", "line_no", "year", "floor_amount")
+    return _join_floor(t.readings(), t.rules(("floors",))).select("file_name", "line_no", "year", "floor_amount")
 
 
 def encode_sector(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _encode_sector(t.readings(), t.rules()).select("file_name", "line_no", "sector", "sector_id")
+    return _encode_sector(t.readings(), t.rules(("sectors",))).select("file_name", "line_no", "sector", "sector_id")
 
 
 def percent_charge(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    df = rating.with_raw_charge(t.readings(), t.rules())
+    df = rating.with_raw_charge(t.readings(), t.rules(("tariffs",)))
     return df.select("file_name", "line_no", "consumption", "rate", "raw_charge")
 
 
 def apply_cap(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    rules = t.rules()
+    rules = t.rules(("tariffs", "caps"))
     df = rating.with_capped_charge(rating.with_raw_charge(t.readings(), rules), rules)
     return df.select("file_name", "line_no", "raw_charge", "cap_amount", "capped_charge")
 
@@ -117,7 +117,7 @@ def normalize_key(spark: SparkSession, root: str) -> DataFrame:
 def load_rule_tables(spark: SparkSession, root: str) -> DataFrame:
     """The three rule tables typed into one; fails on repeated keys or bad values."""
     t = Tables(spark, root)
-    t.rules()
+    t.rules(("tariffs", "caps", "floors"))
     tariffs, caps, floors = t.rule_tables()
     return rule_rows(typed_tariffs(tariffs), typed_caps(caps), typed_floors(floors))
 

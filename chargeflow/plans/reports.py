@@ -48,7 +48,7 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_readings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.unmatched_readings(join_tariff(t.readings(), t.rules()))
+    return reports.unmatched_readings(join_tariff(t.readings(), t.rules(("tariffs",))))
 
 
 def top_charges_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_charge_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.distinct_ids(encode_sector(t.readings(), t.rules()))
+    return reports.distinct_ids(encode_sector(t.readings(), t.rules(("sectors",))))
 
 
 def query_report(spark: SparkSession, root: str) -> DataFrame:

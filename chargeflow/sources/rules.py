@@ -203,8 +203,12 @@ def _problems(per_key: DataFrame) -> DataFrame:
     return repeated.unionByName(malformed)
 
 
-def _check(keys: DataFrame, kinds: list[str], strict: bool) -> dict[str, int]:
-    """Raise RuleError listing the first problems (strict only); return row counts.
+ALL_KINDS = ("tariffs", "caps", "floors", "sectors")
+
+
+def _check(keys: DataFrame, kinds: list[str], strict: bool, checked: tuple[str, ...] = ALL_KINDS) -> dict[str, int]:
+    """Raise RuleError listing the first problems of the checked kinds (strict
+    only); return the row counts of all kinds.
 
     Problems and counts come from one small job over the union of the tables.
     """
@@ -214,7 +218,12 @@ def _check(keys: DataFrame, kinds: list[str], strict: bool) -> dict[str, int]:
     counts = per_key.groupBy("kind").agg(F.sum("n").alias("n")).select(
         F.lit(1).alias("_order"), "kind", F.lit("rows").alias("problem"), F.col("n").cast("string").alias("detail")
     )
-    found = _problems(per_key).select(F.lit(0).alias("_order"), "kind", "problem", "detail") if strict else None
+    checked_kinds = list(checked) + (["sector_ids"] if "sectors" in checked else [])
+    found = (
+        _problems(per_key.where(F.col("kind").isin(checked_kinds))).select(
+            F.lit(0).alias("_order"), "kind", "problem", "detail")
+        if strict else None
+    )
     union = counts if found is None else found.unionByName(counts)
     rows = union.orderBy("_order").limit(_REPORTED_PROBLEMS + len(kinds) + 1).collect()
     problems = [r for r in rows if r["_order"] == 0]
@@ -225,10 +234,12 @@ def _check(keys: DataFrame, kinds: list[str], strict: bool) -> dict[str, int]:
     return {k: got.get(k, 0) for k in kinds}
 
 
-def validate_rules(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame) -> dict[str, int]:
-    """Raise RuleError listing the first problems, if any; return the row counts."""
+def validate_rules(tariffs: DataFrame, caps: DataFrame, floors: DataFrame, sectors: DataFrame,
+                   checked: tuple[str, ...] = ALL_KINDS) -> dict[str, int]:
+    """Raise RuleError listing the first problems of the checked tables, if any;
+    return the row counts of all four."""
     keys = rule_keys(tariffs, caps, floors, sectors)
-    return _check(keys, ["tariffs", "caps", "floors", "sectors"], strict=True)
+    return _check(keys, list(ALL_KINDS), strict=True, checked=checked)
 
 
 def load_rules(
@@ -237,13 +248,18 @@ def load_rules(
     floor_rules: DataFrame,
     sectors: DataFrame,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    checked: tuple[str, ...] = ALL_KINDS,
 ) -> RuleSet:
-    """Type and validate the rules; raise RuleError when they cannot be trusted."""
+    """Type and validate the rules; raise RuleError when they cannot be trusted.
+
+    `checked` names the tables a job relies on (tariffs, caps, floors, sectors);
+    only those are refused on repeated keys or malformed values.
+    """
     tariffs = typed_tariffs(tariff_rules)
     caps = typed_caps(cap_rules)
     floors = typed_floors(floor_rules)
     dim = typed_sectors(sectors)
-    sizes = validate_rules(tariffs, caps, floors, dim)
+    sizes = validate_rules(tariffs, caps, floors, dim, checked)
     return RuleSet(
         tariffs=tariffs.select("sector", "sector_key", "stratum", "rate"),
         caps=caps.select("year", "sector", "sector_key", "cap_amount"),
@@ -307,6 +323,7 @@ def load_compat_rules(
 
 
 __all__ = [
+    "ALL_KINDS",
     "DEFAULT_MAX_BROADCAST_ROWS",
     "MONEY_TYPE",
     "RATE_TYPE",

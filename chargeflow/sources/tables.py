@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.sources.rules import RuleSet, load_compat_rules, load_rules
+from chargeflow.sources.rules import ALL_KINDS, RuleSet, load_compat_rules, load_rules
 
 READINGS = "readings"
 FACTS = "consumption_facts"
@@ -95,16 +95,19 @@ class Tables:
             _RULE_SETS[key] = build()
         return _RULE_SETS[key]
 
-    def rules(self) -> RuleSet:
-        """Validated, typed rules; raises RuleError on repeated keys or bad values.
+    def rules(self, checked: tuple[str, ...] = ALL_KINDS) -> RuleSet:
+        """Validated, typed rules; raises RuleError on repeated keys or bad values
+        in the tables named by `checked` (tariffs, caps, floors, sectors).
 
         A rule set is validated once per application while its files are unchanged.
         """
+        checked = tuple(sorted(checked))
+
         def build():
             tariffs, caps, floors = self.rule_tables()
-            return load_rules(tariffs, caps, floors, self.sectors())
+            return load_rules(tariffs, caps, floors, self.sectors(), checked=checked)
 
-        return self._memo("exact", build)
+        return self._memo("exact:" + ",".join(checked), build)
 
     def compat_rules(self) -> RuleSet:
         """Rules as the original job read them: single precision, unchecked."""

@@ -50,3 +50,15 @@ def test_running_sum_over_whole_table(spark):
     by_id = {r["id"]: r for r in out}
     assert by_id[999]["seq"] == 1000 and by_id[999]["cum"] == sum(range(0, 2000, 2))
     assert all(r["seq"] == r["id"] + 1 for r in out)
+
+
+def test_window_and_range_paths_agree(spark, data_root):
+    readings = Tables(spark, f"{data_root}/sf0.001").readings().select("file_name", "line_no", "consumption")
+    small = running_totals(readings, ["line_no"], within="file_name", count_as="n", sums={"c": "consumption"})
+    large = running_totals(readings, ["line_no"], within="file_name", count_as="n", sums={"c": "consumption"},
+                           max_rows_per_task=100)
+    a = small.select("file_name", "line_no", "n").exceptAll(large.select("file_name", "line_no", "n"))
+    assert a.count() == 0
+    by_key = {(r["file_name"], r["line_no"], r["n"]): r["c"] for r in small.collect()}
+    for r in large.collect():
+        assert abs(by_key[(r["file_name"], r["line_no"], r["n"])] - r["c"]) < 1e-6

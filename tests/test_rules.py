@@ -64,3 +64,10 @@ def test_odd_folder_rules_are_refused(spark, data_root):
 def test_sizes_bound_broadcasts(spark):
     rules = load_rules(*rule_frames(spark))
     assert rules.sizes == {"tariffs": 12, "caps": 12, "floors": 5, "sectors": 6}
+
+
+def test_validation_covers_only_the_tables_a_job_reads(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+    assert t.rules(("sectors",)).sizes["sectors"] == 6
+    with pytest.raises(RuleError, match="tariffs"):
+        t.rules(("tariffs",))

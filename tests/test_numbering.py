@@ -61,4 +61,4 @@ def test_window_and_range_paths_agree(spark, data_root):
     assert a.count() == 0
     by_key = {(r["file_name"], r["line_no"], r["n"]): r["c"] for r in small.collect()}
     for r in large.collect():
-        assert abs(by_key[(r["file_name"], r["line_no"], r["n"])] - r["c"]) < 1e-6
+        assert by_key[(r["file_name"], r["line_no"], r["n"])] == pytest.approx(r["c"], rel=1e-12)

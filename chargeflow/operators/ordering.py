@@ -59,8 +59,10 @@ def _values(pdf: pd.DataFrame, measure: str, count_as: str | None, sums: dict[st
         return np.ones(len(pdf), dtype=np.int64)
     col = pdf[sums[measure]]
     if col.dtype == object:
-        return col.to_numpy(dtype=object)
-    return col.to_numpy()
+        values = col.to_numpy(dtype=object)
+        values[pd.isna(values)] = 0
+        return values
+    return np.nan_to_num(col.to_numpy(), nan=0)
 
 
 def _segmented(groups: np.ndarray, values: np.ndarray, start_group, start_total):
@@ -102,7 +104,7 @@ def _window_totals(df, order_by, within, count_as, sums, types) -> DataFrame:
     if count_as:
         out = out.withColumn(count_as, F.row_number().over(w).cast(types[count_as]))
     for name, src in sums.items():
-        out = out.withColumn(name, F.sum(src).over(frame).cast(types[name]))
+        out = out.withColumn(name, F.sum(F.coalesce(F.col(src), F.lit(0))).over(frame).cast(types[name]))
     return out
 
 
@@ -118,7 +120,7 @@ def running_totals(
     """Add running totals to every row, in order of `order_by` within `within`.
 
     count_as names a 1-based running row count; sums maps output names to columns
-    to accumulate (decimal, integer or double). Totals restart for each value of
+    to accumulate (decimal, integer or double), a null counting as 0. Totals restart for each value of
     `within`; without it they run over the whole table. Returns df's columns plus
     the totals, partitioned by range of the order.
     """

@@ -39,3 +39,11 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     return loading.rejected_rows(classified(spark, root))
+
+
+def quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per delivered file and reason, to hold senders to account."""
+    from pyspark.sql import functions as F
+
+    rejected = loading.rejected_rows(classified(spark, root))
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_rows"))

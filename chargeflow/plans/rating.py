@@ -122,6 +122,17 @@ def load_rule_tables(spark: SparkSession, root: str) -> DataFrame:
     return rule_rows(typed_tariffs(tariffs), typed_caps(caps), typed_floors(floors))
 
 
+def rule_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys and malformed values in the rule tables and the sector
+    dimension, one row each, so the hand-kept files can be fixed before a run."""
+    from chargeflow.sources import rules as R
+
+    t = Tables(spark, root)
+    tariffs, caps, floors = t.rule_tables()
+    return R.rule_problems(R.typed_tariffs(tariffs), R.typed_caps(caps), R.typed_floors(floors),
+                           R.typed_sectors(t.sectors()))
+
+
 def semantics_diff(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose compat charge differs from the exact one.
 

@@ -270,6 +270,10 @@ VALIDATE_READINGS_SQL = CLASSIFIED_CTE + """
 SELECT file_name, line_no, id, reason FROM classified WHERE reason IS NOT NULL
 """
 
+QUARANTINE_BY_FILE_SQL = CLASSIFIED_CTE + """
+SELECT file_name, reason, count(*) AS n_rows FROM classified WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
 ACCEPTED_FACTS_SQL = CLASSIFIED_CTE + """
 SELECT id, year, sector_id, stratum, cons AS consumption, rate, charge FROM classified WHERE reason IS NULL
 """

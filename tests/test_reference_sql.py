@@ -35,6 +35,7 @@ CASES = {
     "check_foreign_key": (quality.check_foreign_key, sql.CHECK_FOREIGN_KEY_SQL),
     "check_column_types": (quality.check_column_types, sql.CHECK_COLUMN_TYPES_SQL),
     "validate_readings": (quality.validate_readings, sql.VALIDATE_READINGS_SQL),
+    "quarantine_by_file": (quality.quarantine_by_file, sql.QUARANTINE_BY_FILE_SQL),
     "load_with_quarantine": (loads.load_with_quarantine, sql.ACCEPTED_FACTS_SQL),
     "truncate_reload": (loads.truncate_reload, sql.ACCEPTED_FACTS_SQL),
     "write_facts_partitioned": (loads.write_facts_partitioned, sql.ACCEPTED_FACTS_SQL),

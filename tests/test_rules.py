@@ -71,3 +71,15 @@ def test_validation_covers_only_the_tables_a_job_reads(spark, data_root):
     assert t.rules(("sectors",)).sizes["sectors"] == 6
     with pytest.raises(RuleError, match="tariffs"):
         t.rules(("tariffs",))
+
+
+def test_rule_problems_lists_every_repeated_key(spark, data_root):
+    from chargeflow.plans.rating import rule_problems
+
+    folder = f"{data_root}/odd"
+    got = rule_problems(spark, folder).collect()
+    tariffs = spark.read.parquet(f"{folder}/tariff_rules.parquet").toPandas()
+    key = tariffs["sector"].str.strip(" \t ").str.lower() + "|" + tariffs["stratum"].fillna("∅")
+    repeated_tariffs = int((key.value_counts() > 1).sum())
+    assert sum(1 for r in got if r["kind"] == "tariffs" and r["problem"] == "repeated key") == repeated_tariffs
+    assert rule_problems(spark, f"{data_root}/sf0.001").count() == 0

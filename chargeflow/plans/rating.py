@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.functions.charges import compat_charge
 from chargeflow.functions.money import parse_money_lenient, parse_percent_lenient
 from chargeflow.functions.text import sector_key, strip_blanks
 from chargeflow.operators import rating
@@ -13,7 +12,8 @@ from chargeflow.operators.lookups import encode_sector as _encode_sector
 from chargeflow.operators.lookups import join_cap as _join_cap
 from chargeflow.operators.lookups import join_floor as _join_floor
 from chargeflow.operators.lookups import join_tariff as _join_tariff
-from chargeflow.sources.rules import rule_rows, typed_caps, typed_floors, typed_tariffs
+from chargeflow.sources import rules as rule_tables
+from chargeflow.sources.rules import rule_rows, typed_caps, typed_floors, typed_sectors, typed_tariffs
 from chargeflow.sources.tables import Tables
 
 
@@ -125,12 +125,10 @@ def load_rule_tables(spark: SparkSession, root: str) -> DataFrame:
 def rule_problems(spark: SparkSession, root: str) -> DataFrame:
     """Repeated keys and malformed values in the rule tables and the sector
     dimension, one row each, so the hand-kept files can be fixed before a run."""
-    from chargeflow.sources import rules as R
-
     t = Tables(spark, root)
     tariffs, caps, floors = t.rule_tables()
-    return R.rule_problems(R.typed_tariffs(tariffs), R.typed_caps(caps), R.typed_floors(floors),
-                           R.typed_sectors(t.sectors()))
+    return rule_tables.rule_problems(typed_tariffs(tariffs), typed_caps(caps), typed_floors(floors),
+                                     typed_sectors(t.sectors()))
 
 
 def semantics_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from chargeflow.operators import loading, reports
 from chargeflow.operators.lookups import encode_sector, join_tariff
-from chargeflow.plans.loads import upsert_facts
+from chargeflow.plans.loads import load_with_quarantine, upsert_facts
 from chargeflow.plans.quality import classified
 from chargeflow.plans.rating import rated
 from chargeflow.sources.tables import Tables
@@ -66,8 +64,6 @@ def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def query_report(spark: SparkSession, root: str) -> DataFrame:
     """The summary of the fact table as loaded, as label and value pairs."""
-    from chargeflow.plans.loads import load_with_quarantine
-
     return reports.as_label_values(reports.charge_summary(load_with_quarantine(spark, root)))
 
 

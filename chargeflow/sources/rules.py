@@ -331,6 +331,8 @@ __all__ = [
     "RuleSet",
     "load_compat_rules",
     "load_rules",
+    "read_rule_file",
+    "read_rule_files",
     "rule_problems",
     "rule_rows",
     "typed_caps",
@@ -339,3 +341,38 @@ __all__ = [
     "typed_tariffs",
     "validate_rules",
 ]
+
+
+# Columns of the three rule files, in file order, as the rule loader names them.
+TARIFF_FILE_COLUMNS = ["sector", "stratum", "rate_text"]
+CAP_FILE_COLUMNS = ["year", "sector", "cap_text"]
+FLOOR_FILE_COLUMNS = ["year", "floor_text"]
+
+
+def read_rule_file(spark, path: str, columns: list[str]) -> DataFrame:
+    """A comma-separated rule file with a header, every column read as text.
+
+    Columns are taken by position and named `columns`, whatever the header says;
+    quoted fields keep their commas, and an empty field is null.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("quote", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def read_rule_files(spark, tariffs: str, caps: str, floors: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tariff, cap and floor files as text tables ready for load_rules."""
+    return (
+        read_rule_file(spark, tariffs, TARIFF_FILE_COLUMNS),
+        read_rule_file(spark, caps, CAP_FILE_COLUMNS),
+        read_rule_file(spark, floors, FLOOR_FILE_COLUMNS),
+    )

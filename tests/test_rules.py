@@ -83,3 +83,25 @@ def test_rule_problems_lists_every_repeated_key(spark, data_root):
     repeated_tariffs = int((key.value_counts() > 1).sum())
     assert sum(1 for r in got if r["kind"] == "tariffs" and r["problem"] == "repeated key") == repeated_tariffs
     assert rule_problems(spark, f"{data_root}/sf0.001").count() == 0
+
+
+def test_rule_files_in_delivered_notation(spark, scratch):
+    from chargeflow.sources.rules import read_rule_files
+
+    # Made-up rule files in the delivered layout: header, quoted values, CRLF, no final newline.
+    files = {
+        "tariffs.csv": 'Destino,Estrato,Tarifa sobre consumo\r\nComercial,,"1,7%"\r\nResidencial,5,"2,0%"',
+        "caps.csv": 'Año,Destino,Máximo\r\n2024,Comercial,"1.647.275,00"',
+        "floors.csv": 'Año,Mínimo\r\n2024,"2.353,25"\r\n2023,"2.120,60"',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+    tariffs, caps, floors = read_rule_files(spark, f"{scratch}/tariffs.csv", f"{scratch}/caps.csv", f"{scratch}/floors.csv")
+    sectors = spark.createDataFrame([(1, "Comercial"), (6, "Residencial")], "sector_id int, sector_name string")
+    rules = load_rules(tariffs, caps, floors, sectors)
+    assert sorted((r["sector"], r["stratum"], r["rate"]) for r in rules.tariffs.collect()) == [
+        ("Comercial", None, Decimal("1.70")), ("Residencial", 5, Decimal("2.00"))]
+    assert [(r["year"], r["cap_amount"]) for r in rules.caps.collect()] == [(2024, Decimal("1647275.00"))]
+    assert sorted((r["year"], r["floor_amount"]) for r in rules.floors.collect()) == [
+        (2023, Decimal("2120.60")), (2024, Decimal("2353.25"))]

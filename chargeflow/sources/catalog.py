@@ -7,6 +7,7 @@ SQL files are run in order with their placeholders filled in.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from importlib import resources
 
@@ -29,18 +30,27 @@ SUMMARY_SCRIPT = "charge_summary.sql"
 
 @dataclass(frozen=True)
 class StarSchema:
-    """Names and folders of the dimension and fact tables."""
+    """Names and folders of the dimension and fact tables.
+
+    Table names carry a short hash of the folder, so two star schemas in one
+    session never resolve to each other's tables.
+    """
 
     root: str
     namespace: str = "consumptions"
 
+    @property
+    def _prefix(self) -> str:
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
+        return f"{self.namespace}_{digest}"
+
     @property
     def dim_table(self) -> str:
-        return f"{self.namespace}_dim_sectors"
+        return f"{self._prefix}_dim_sectors"
 
     @property
     def fact_table(self) -> str:
-        return f"{self.namespace}_fact_consumptions"
+        return f"{self._prefix}_fact_consumptions"
 
     @property
     def dim_location(self) -> str:

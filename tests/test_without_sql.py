@@ -121,3 +121,12 @@ def test_scripts_report_the_loaded_table(spark, data_root):
 def test_rule_rows_match_sql_on_load(spark, data_root):
     rows = rating_plans.load_rule_tables(spark, _folder(data_root)).collect()
     assert {r["kind"] for r in rows} == {"tariff", "cap", "floor"}
+
+
+def test_two_star_schemas_stay_apart(spark, scratch):
+    first, second = StarSchema(scratch + "/a"), StarSchema(scratch + "/b")
+    for star in (first, second):
+        catalog.ensure_star_tables(spark, star)
+    catalog.seed_if_empty(spark, first.dim_table)
+    assert spark.table(first.dim_table).count() == 6
+    assert spark.table(second.dim_table).count() == 0

@@ -26,6 +26,7 @@ but consistent way.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,9 @@ def _measure_types(df: DataFrame, count_as: str | None, sums: dict[str, str]) ->
         types[count_as] = T.LongType()
     fields = {f.name: f.dataType for f in df.schema.fields}
     for out, src in sums.items():
-        types[out] = fields[src]
+        source = fields[src]
+        # A running decimal sum keeps the scale but needs the widest precision.
+        types[out] = T.DecimalType(38, source.scale) if isinstance(source, T.DecimalType) else source
     return types
 
 
@@ -60,7 +63,7 @@ def _values(pdf: pd.DataFrame, measure: str, count_as: str | None, sums: dict[st
     col = pdf[sums[measure]]
     if col.dtype == object:
         values = col.to_numpy(dtype=object)
-        values[pd.isna(values)] = 0
+        values[pd.isna(values)] = Decimal(0)
         return values
     return np.nan_to_num(col.to_numpy(), nan=0)
 
@@ -168,6 +171,9 @@ def running_totals(
                 run = _segmented(groups, _values(pdf, m, count_as, sums), last_group, totals.get(m, 0))
                 totals[m] = run[-1]
             last_group = groups[-1]
+        for m in measures:
+            if isinstance(types[m], T.DecimalType) and part is not None:
+                totals[m] = Decimal(totals[m])
         if part is not None:
             row = {_PART: [part], "_first": [first], "_last": [last_group]}
             for m in measures:
@@ -214,6 +220,8 @@ def running_totals(
             out = pdf[base_cols].copy()
             for m in measures:
                 run = _segmented(groups, _values(pdf, m, count_as, sums), group, totals.get(m, 0))
+                if isinstance(types[m], T.DecimalType):
+                    run = np.array([Decimal(x) for x in run], dtype=object)
                 out[m] = run
                 totals[m] = run[-1]
             group = groups[-1]

@@ -68,19 +68,32 @@ def file_totals(rated: DataFrame) -> DataFrame:
     )
 
 
-def running_batch_totals(totals: DataFrame) -> DataFrame:
+def _carried(out: DataFrame, start_rows: int, start_charge) -> DataFrame:
+    """Running figures continued from totals carried over from an earlier run."""
+    if start_rows:
+        out = out.withColumn("cum_rows", F.col("cum_rows") + F.lit(start_rows))
+    if start_charge:
+        kind = out.schema["cum_charge"].dataType
+        out = out.withColumn("cum_charge", (F.col("cum_charge") + F.lit(start_charge)).cast(kind))
+    return out
+
+
+def running_batch_totals(totals: DataFrame, start_rows: int = 0, start_charge=0) -> DataFrame:
     """Cumulative rows and charge after each batch, files in arrival order
-    (loaded_at, then file_name), batches in order within a file."""
+    (loaded_at, then file_name), batches in order within a file, starting from
+    the given carried-over totals."""
     out = running_totals(
         totals, ["loaded_at", "file_name", "batch_no"], count_as="seq",
         sums={"cum_rows": "n_rows", "cum_charge": "sum_charge"},
     )
-    return out
+    return _carried(out, start_rows, start_charge)
 
 
-def running_file_totals(totals: DataFrame) -> DataFrame:
-    """Cumulative rows and charge after each file in arrival order."""
-    return running_totals(
+def running_file_totals(totals: DataFrame, start_rows: int = 0, start_charge=0) -> DataFrame:
+    """Cumulative rows and charge after each file in arrival order, starting from
+    the given carried-over totals."""
+    out = running_totals(
         totals, ["loaded_at", "file_name"], count_as="seq",
         sums={"cum_rows": "n_rows", "cum_charge": "sum_charge"},
     )
+    return _carried(out, start_rows, start_charge)

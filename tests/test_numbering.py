@@ -62,3 +62,14 @@ def test_window_and_range_paths_agree(spark, data_root):
     by_key = {(r["file_name"], r["line_no"], r["n"]): r["c"] for r in small.collect()}
     for r in large.collect():
         assert by_key[(r["file_name"], r["line_no"], r["n"])] == pytest.approx(r["c"], rel=1e-12)
+
+
+def test_running_totals_continue_from_carried_figures(spark):
+    from decimal import Decimal
+
+    from chargeflow.operators.batches import running_file_totals
+
+    rows = [("f1", None, 3, Decimal("1.50")), ("f2", None, 2, Decimal("2.00"))]
+    totals = spark.createDataFrame(rows, "file_name string, loaded_at timestamp, n_rows bigint, sum_charge decimal(38,2)")
+    out = {r["file_name"]: r for r in running_file_totals(totals, start_rows=10, start_charge=Decimal("100.00")).collect()}
+    assert (out["f2"]["cum_rows"], out["f2"]["cum_charge"]) == (15, Decimal("103.50"))

@@ -105,3 +105,11 @@ def test_rule_files_in_delivered_notation(spark, scratch):
     assert [(r["year"], r["cap_amount"]) for r in rules.caps.collect()] == [(2024, Decimal("1647275.00"))]
     assert sorted((r["year"], r["floor_amount"]) for r in rules.floors.collect()) == [
         (2023, Decimal("2120.60")), (2024, Decimal("2353.25"))]
+
+
+def test_other_money_notations(spark):
+    from chargeflow.functions.money import parse_money, parse_percent
+
+    assert _one(spark, lambda c: parse_money(c, group=",", decimal="."), "1,234,567.50") == Decimal("1234567.50")
+    assert _one(spark, lambda c: parse_money(c, group=",", decimal="."), "1.234,50") is None
+    assert _one(spark, lambda c: parse_percent(c, decimal="."), "1.25%") == Decimal("1.25")

@@ -215,17 +215,73 @@ def merge_latest(target: DataFrame, winners: DataFrame) -> DataFrame:
     return as_stored(kept).unionByName(as_stored(winners.select(*FACT_COLUMNS)))
 
 
+ID_BUCKET = "id_bucket"
+DEFAULT_ID_BUCKETS = 256
+
+
+def id_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
+    """Write a fact table laid out in `buckets` folders by a hash of its id, so a
+    merge rewrites only the folders its ids fall in."""
+    (
+        as_stored(facts).withColumn(ID_BUCKET, id_bucket(buckets))
+        .write.mode("overwrite").partitionBy(ID_BUCKET).parquet(path)
+    )
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """A fact table at `path`, bucketed or not, as the seven fact columns."""
+    df = spark.read.parquet(path)
+    return df.drop(ID_BUCKET) if ID_BUCKET in df.columns else df
+
+
+def _bucket_count(spark: SparkSession, path: str) -> int | None:
+    """Number of id buckets of a bucketed table, recorded next to it."""
+    marker = f"{path}/_id_buckets"
+    if not _exists(spark, marker):
+        return None
+    return int(spark.read.text(marker).first()["value"])
+
+
+def create_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
+    """Create a bucketed fact table and record its bucket count."""
+    write_bucketed_facts(facts, path, buckets)
+    spark = facts.sparkSession
+    spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/_id_buckets"
+    )
+
+
 def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFrame:
     """Merge winners into the parquet table at `target` and return it.
 
-    Parquet has no MERGE, so the merged table is staged in the work folder and then
-    written over the target; merging the same rows again leaves it unchanged.
+    Parquet has no MERGE, so the merged rows are staged in the work folder and
+    then written over the target. For a table made by create_bucketed_facts only
+    the id buckets that winners fall in are read (dynamic partition pruning) and
+    replaced (dynamic partition overwrite); other tables are rewritten whole.
+    Merging the same rows again leaves the table unchanged.
     """
-    merged = merge_latest(spark.read.parquet(target), winners)
+    buckets = _bucket_count(spark, target)
     staging = work_dir(spark, "merge")
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if buckets is None:
+        merge_latest(spark.read.parquet(target), winners).write.parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    new = as_stored(winners.select(*FACT_COLUMNS)).withColumn(ID_BUCKET, id_bucket(buckets))
+    touched = new.select(F.col(ID_BUCKET).alias("_touched")).distinct()
+    current = spark.read.parquet(target)
+    in_touched = current.join(F.broadcast(touched), F.col(ID_BUCKET) == F.col("_touched"), "left_semi")
+    kept = in_touched.join(new.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
+    merged = kept.select(*FACT_COLUMNS, ID_BUCKET).unionByName(new)
+    merged.write.partitionBy(ID_BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(target)
+    )
+    return read_facts(spark, target)
 
 
 def write_partitioned_by_year(facts: DataFrame, path: str) -> DataFrame:

@@ -63,10 +63,18 @@ def _latest_valid(t: Tables) -> DataFrame:
     return loading.accepted_facts(rows)
 
 
+UPSERT_BUCKETS = 16
+
+
 def upsert_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table after merging the latest valid version of each reading."""
+    """The fact table after merging the latest valid version of each reading.
+
+    The copy of the fact table is laid out in id buckets, so the merge replaces
+    only the buckets its ids fall in.
+    """
     t = Tables(spark, root)
-    target = _fact_copy(spark, t, "upsert")
+    target = work_dir(spark, "upsert") + "/facts"
+    loading.create_bucketed_facts(t.facts(), target, UPSERT_BUCKETS)
     return loading.upsert_facts(spark, target, _latest_valid(t)).select(*rating.FACT_COLUMNS)
 
 

@@ -105,3 +105,34 @@ def test_missing_sector_orphans_its_facts(spark):
     rules = load_rules(*rule_frames(spark, sectors=sectors))
     facts = spark.createDataFrame([("a", 5), ("b", 3), ("c", None)], "id string, sector_id int")
     assert [r["id"] for r in quality.orphans(facts, rules).collect()] == ["a"]
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    target = scratch + "/bucketed"
+    facts = spark.createDataFrame(
+        [(f"id{i}", 1995, 3, None, 1.0, 1.0, float(i)) for i in range(200)],
+        "id string, year int, sector_id int, stratum int, consumption double, rate double, charge double",
+    )
+    loading.create_bucketed_facts(facts, target, 8)
+
+    def files():
+        out = {}
+        for folder in os.listdir(target):
+            if folder.startswith("id_bucket="):
+                for name in os.listdir(os.path.join(target, folder)):
+                    if name.endswith(".parquet"):
+                        out[os.path.join(folder, name)] = folder
+        return out
+
+    before = files()
+    winner = spark.createDataFrame(
+        [("id7", 2000, 3, None, 2.0, 2.0, 99.0)],
+        "id string, year int, sector_id int, stratum int, consumption double, rate double, charge double",
+    )
+    after_rows = {r["id"]: r["charge"] for r in loading.upsert_facts(spark, target, winner).collect()}
+    assert len(after_rows) == 200 and after_rows["id7"] == 99.0 and after_rows["id8"] == 8.0
+    after = files()
+    changed = {folder for path, folder in before.items() if path not in after}
+    assert len(changed) == 1

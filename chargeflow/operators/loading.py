@@ -90,9 +90,14 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactStore:
-    """Folders of a fact table, its quarantine and its ledger of loaded files."""
+    """Folders of a fact table, its quarantine and its ledger of loaded files.
+
+    Facts are laid out by id bucket and load, so a key check for a few ids reads
+    only their buckets, and each load owns its partitions.
+    """
 
     root: str
+    buckets: int = 64
 
     @property
     def facts(self) -> str:
@@ -127,25 +132,25 @@ STORED_SCHEMA = T.StructType([T.StructField(c, _TYPES[STORED_TYPES[c]]) for c in
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """A partitioned parquet table without its load_id column, or None if absent."""
+    """A partitioned parquet table without its layout columns, or None if absent."""
     if not _exists(spark, path):
         return None
     df = spark.read.parquet(path)
-    if LOAD_ID in df.columns:
-        df = df.drop(LOAD_ID)
+    df = df.drop(*[c for c in (LOAD_ID, "id_bucket") if c in df.columns])
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df
 
 
-def _write_partition(df: DataFrame, path: str, load_id: str) -> None:
-    (
-        df.withColumn(LOAD_ID, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(path)
-    )
+def _write_partition(df: DataFrame, path: str, load_id: str, buckets: int | None = None) -> None:
+    """Write df as partition load_id (and, with buckets, by id bucket within it),
+    replacing only those partitions."""
+    out = df.withColumn(LOAD_ID, F.lit(load_id))
+    keys = [LOAD_ID]
+    if buckets:
+        out = out.withColumn("id_bucket", F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int"))
+        keys = ["id_bucket", LOAD_ID]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stored_types: bool = False) -> None:
@@ -159,7 +164,7 @@ def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stor
     facts = accepted_facts(staged)
     if stored_types:
         facts = as_stored(facts)
-    _write_partition(facts, store.facts, load_id)
+    _write_partition(facts, store.facts, load_id, store.buckets)
     _write_partition(rejected_rows(staged), store.quarantine, load_id)
 
 
@@ -168,7 +173,7 @@ def replace_facts(spark: SparkSession, classified: DataFrame, target: str) -> Da
     staged_root = work_dir(spark, "reload")
     store = FactStore(staged_root)
     write_load(classified, store)
-    spark.read.parquet(store.facts).drop(LOAD_ID).write.mode("overwrite").parquet(target)
+    read_partitioned(spark, store.facts).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -181,13 +186,25 @@ def next_load_id(spark: SparkSession, store: FactStore) -> int:
     return (row["m"] or 0) + 1
 
 
-def loaded_ids(spark: SparkSession, store: FactStore, exclude_load: str | None = None) -> DataFrame | None:
-    """Ids in the fact table, leaving out one load's own partition."""
+def loaded_ids(spark: SparkSession, store: FactStore, exclude_load: str | None = None,
+               for_ids: DataFrame | None = None) -> DataFrame | None:
+    """Ids in the fact table, leaving out one load's own partition.
+
+    With for_ids, only the id buckets of those ids are read: their bucket numbers
+    (at most the bucket count) prune the table's folders.
+    """
     if not _exists(spark, store.facts):
         return None
     df = spark.read.parquet(store.facts)
     if exclude_load is not None:
         df = df.where(F.col(LOAD_ID) != F.lit(exclude_load))
+    if for_ids is not None and "id_bucket" in df.columns:
+        wanted = [
+            r["b"] for r in for_ids.where(F.col("id").isNotNull()).select(
+                F.pmod(F.xxhash64(F.col("id")), F.lit(store.buckets)).cast("int").alias("b")
+            ).distinct().collect()
+        ]
+        df = df.where(F.col("id_bucket").isin(wanted))
     return df.select("id")
 
 

@@ -30,6 +30,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the job or print the report."""
     parser = argparse.ArgumentParser(prog="chargeflow")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("job", help="rate all readings and replace the fact table")

@@ -11,4 +11,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Serialise the module's functions with the tasks that use them."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -48,6 +48,7 @@ def percent_text_is_valid(col: Column | str, decimal: str = ",") -> Column:
 
 
 def int_text_is_valid(col: Column | str) -> Column:
+    """True when the text is an integer, quotes and spaces aside."""
     return _unquoted(col).rlike(_INT_PATTERN)
 
 

@@ -55,6 +55,7 @@ def conflicting_versions(readings: DataFrame) -> DataFrame:
 
 
 def years_late() -> F.Column:
+    """Calendar years (UTC) between a reading's billing year and its arrival."""
     return (utc_year(F.col("loaded_at")) - F.col("year")).cast("int")
 
 

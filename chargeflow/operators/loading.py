@@ -81,10 +81,12 @@ def classify(
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
+    """The accepted rows of a classification, as the seven fact columns."""
     return classified.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows of a classification, with their reasons."""
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
@@ -237,6 +239,7 @@ DEFAULT_ID_BUCKETS = 256
 
 
 def id_bucket(buckets: int) -> F.Column:
+    """The hash bucket of a row's id among `buckets`."""
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 

@@ -122,6 +122,7 @@ def compat_bounds(rated: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def compat_sector_id(rated: DataFrame, rules: RuleSet) -> DataFrame:
+    """The original job's sector id: the space-trimmed name equal to a dimension name."""
     dim = rules.lookup("sectors", rules.sectors.select(F.col("sector_name").alias("_s_name"), "sector_id"))
     return rated.join(dim, F.col("_r_trim") == F.col("_s_name"), "left").drop("_s_name")
 

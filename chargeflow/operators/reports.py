@@ -44,6 +44,7 @@ def summary_by(rated: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def summary_by_sector(rated: DataFrame, rules: RuleSet) -> DataFrame:
+    """summary_by over sector_id, with the dimension's sector name."""
     names = rules.lookup("sectors", rules.sectors.select(F.col("sector_id").alias("_sid"), "sector_name"))
     out = summary_by(rated, ["sector_id"])
     return out.join(names, F.col("sector_id") == F.col("_sid"), "left").select(
@@ -165,6 +166,7 @@ def as_label_values(summary: DataFrame) -> DataFrame:
 
 
 def sector_totals(facts: DataFrame) -> DataFrame:
+    """Rows, sum, minimum and maximum charge per sector of a fact table, as doubles."""
     return facts.groupBy("sector_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("charge").cast("double").alias("sum_charge"),

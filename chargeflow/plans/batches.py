@@ -18,15 +18,18 @@ def _numbered(t: Tables) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with its 1-based position in its file, in line order."""
     return _numbered(Tables(spark, root)).select("file_name", "line_no", "id", "row_no")
 
 
 def assign_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with its position and its 0-based batch of 1,000 rows in its file."""
     out = B.assign_batches(_numbered(Tables(spark, root)), BATCH_SIZE)
     return out.select("file_name", "line_no", "row_no", "batch_no")
 
 
 def filter_row_range(spark: SparkSession, root: str) -> DataFrame:
+    """Readings at positions 1,001 to 2,000 of their file."""
     lo, hi = ROW_RANGE
     return B.filter_row_range(_numbered(Tables(spark, root)), lo, hi).select("file_name", "line_no", "id", "row_no")
 
@@ -50,15 +53,18 @@ def _batch_totals(t: Tables) -> DataFrame:
 
 
 def batch_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and charge sum of every batch of 1,000 rows of every file."""
     return _batch_totals(Tables(spark, root)).select("file_name", "batch_no", "n_rows", "sum_charge")
 
 
 def running_batch_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, its totals and the running totals over files in arrival order."""
     out = B.running_batch_totals(_batch_totals(Tables(spark, root)))
     return out.select("seq", "file_name", "batch_no", "n_rows", "sum_charge", "cum_rows", "cum_charge")
 
 
 def running_file_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, its totals and the running totals in arrival order."""
     t = Tables(spark, root)
     totals = B.file_totals(rating.rate_readings(t.readings(), t.rules()))
     out = B.running_file_totals(totals)

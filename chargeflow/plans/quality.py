@@ -13,6 +13,7 @@ from chargeflow.sources.tables import Tables
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose id repeats within the load or is already in the fact table."""
     t = Tables(spark, root)
     return quality.duplicate_keys(t.readings(), existing=t.facts()).select(
         "file_name", "line_no", "id", "reason", "n_copies"
@@ -20,15 +21,18 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Rated readings missing a value the fact table requires, one row per column."""
     return quality.missing_values(rated(spark, root))
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose sector id has no row in the sector dimension."""
     t = Tables(spark, root)
     return quality.orphans(t.facts(), t.rules(("sectors",))).select("id", "sector_id")
 
 
 def check_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose id or consumption does not fit the fact columns."""
     return quality.nonconforming(Tables(spark, root).readings())
 
 
@@ -39,6 +43,7 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading the fact load rejects, with the first reason it fails."""
     return loading.rejected_rows(classified(spark, root))
 
 

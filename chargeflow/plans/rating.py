@@ -46,32 +46,38 @@ def rename_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_tariff(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the tariff rate of its sector and stratum."""
     t = Tables(spark, root)
     return _join_tariff(t.readings(), t.rules(("tariffs",))).select("file_name", "line_no", "id", "sector", "stratum", "rate")
 
 
 def join_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the cap of its year and sector."""
     t = Tables(spark, root)
     return _join_cap(t.readings(), t.rules(("caps",))).select("file_name", "line_no", "year", "sector", "cap_amount")
 
 
 def join_floor(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the minimum charge of its year."""
     t = Tables(spark, root)
     return _join_floor(t.readings(), t.rules(("floors",))).select("file_name", "line_no", "year", "floor_amount")
 
 
 def encode_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the dimension's id of its sector."""
     t = Tables(spark, root)
     return _encode_sector(t.readings(), t.rules(("sectors",))).select("file_name", "line_no", "sector", "sector_id")
 
 
 def percent_charge(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's uncapped charge: consumption times rate in percent."""
     t = Tables(spark, root)
     df = rating.with_raw_charge(t.readings(), t.rules(("tariffs",)))
     return df.select("file_name", "line_no", "consumption", "rate", "raw_charge")
 
 
 def apply_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's uncapped charge limited by its yearly sector cap."""
     t = Tables(spark, root)
     rules = t.rules(("tariffs", "caps"))
     df = rating.with_capped_charge(rating.with_raw_charge(t.readings(), rules), rules)
@@ -79,6 +85,7 @@ def apply_cap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_floor(spark: SparkSession, root: str) -> DataFrame:
+    """Each capped charge raised to the yearly minimum charge."""
     return rated(spark, root).select("file_name", "line_no", "capped_charge", "floor_amount", "charge")
 
 

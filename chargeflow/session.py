@@ -64,6 +64,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

@@ -33,6 +33,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
 
 
 def read_jdbc(spark: SparkSession, url: str, query: str, **options: str) -> DataFrame:
+    """The result of a query run by the database."""
     reader = spark.read.format("jdbc").option("url", url).option("query", query)
     for key, value in options.items():
         reader = reader.option(key, value)

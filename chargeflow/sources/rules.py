@@ -65,6 +65,7 @@ class RuleSet:
 
 
 def typed_tariffs(tariff_rules: DataFrame) -> DataFrame:
+    """Tariff rules with blank-stripped sector, its key, integer stratum and rate."""
     return tariff_rules.select(
         strip_blanks("sector").alias("sector"),
         sector_key("sector").alias("sector_key"),
@@ -76,6 +77,7 @@ def typed_tariffs(tariff_rules: DataFrame) -> DataFrame:
 
 
 def typed_caps(cap_rules: DataFrame) -> DataFrame:
+    """Cap rules with integer year, sector key and amount."""
     return cap_rules.select(
         parse_int_text("year").alias("year"),
         strip_blanks("sector").alias("sector"),
@@ -87,6 +89,7 @@ def typed_caps(cap_rules: DataFrame) -> DataFrame:
 
 
 def typed_floors(floor_rules: DataFrame) -> DataFrame:
+    """Floor rules with integer year and amount."""
     return floor_rules.select(
         parse_int_text("year").alias("year"),
         parse_money("floor_text").alias("floor_amount"),
@@ -96,6 +99,7 @@ def typed_floors(floor_rules: DataFrame) -> DataFrame:
 
 
 def typed_sectors(sectors: DataFrame) -> DataFrame:
+    """The sector dimension with the matching key of each name."""
     return sectors.select(
         F.col("sector_id").cast("int").alias("sector_id"),
         F.col("sector_name"),

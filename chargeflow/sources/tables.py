@@ -21,6 +21,7 @@ _RULE_SETS: dict[tuple, RuleSet] = {}
 
 
 def table_path(root: str, name: str) -> str:
+    """The parquet dataset of table `name` under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

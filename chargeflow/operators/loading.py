@@ -246,8 +246,10 @@ def id_bucket(buckets: int) -> F.Column:
 def write_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
     """Write a fact table laid out in `buckets` folders by a hash of its id, so a
     merge rewrites only the folders its ids fall in."""
+    # Ids are unique in a fact table, so buckets are even; one task writes each.
     (
         as_stored(facts).withColumn(ID_BUCKET, id_bucket(buckets))
+        .repartition(ID_BUCKET)
         .write.mode("overwrite").partitionBy(ID_BUCKET).parquet(path)
     )
 
@@ -296,7 +298,7 @@ def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFr
     in_touched = current.join(F.broadcast(touched), F.col(ID_BUCKET) == F.col("_touched"), "left_semi")
     kept = in_touched.join(new.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
     merged = kept.select(*FACT_COLUMNS, ID_BUCKET).unionByName(new)
-    merged.write.partitionBy(ID_BUCKET).parquet(staging)
+    merged.repartition(ID_BUCKET).write.partitionBy(ID_BUCKET).parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(target)

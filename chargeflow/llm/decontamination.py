@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow._shipping import ship_by_value
+from chargeflow.llm.bit_map import bit_map, marked
 from chargeflow.llm.text_hashes import PUNCTUATION, prefix_hashes, range_hashes, run_hashes, word_hashes
 from chargeflow.session import work_dir
 
@@ -23,8 +24,6 @@ ship_by_value(__name__)
 
 LEAST_WORDS = 5
 LEAST_COVERAGE = 0.6
-# Bits of the map that tells which seeds the benchmark may have: 1 MB at any benchmark size.
-SEED_BITS = 1 << 23
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
@@ -72,8 +71,6 @@ def _as_long(hashes: np.ndarray) -> list[int]:
 
 def _hashed(rows: DataFrame, key: str, bits: bytes | None) -> DataFrame:
     """Word hashes and distinct seeds per row; with `bits`, only rows with a marked seed."""
-    known = None if bits is None else np.frombuffer(bits, dtype=np.uint8)
-
     def hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -82,9 +79,8 @@ def _hashed(rows: DataFrame, key: str, bits: bytes | None) -> DataFrame:
                 if len(words) < LEAST_WORDS:
                     continue
                 seeds = run_hashes(words, LEAST_WORDS)
-                if known is not None:
-                    bit = (seeds % np.uint64(SEED_BITS)).astype(np.int64)
-                    seeds = seeds[(known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+                if bits is not None:
+                    seeds = seeds[marked(bits, seeds)]
                 if len(seeds):
                     out.append((name, words.tobytes(), _as_long(seeds)))
             yield pd.DataFrame(out, columns=["key", "words", "seeds"])
@@ -95,18 +91,6 @@ def _hashed(rows: DataFrame, key: str, bits: bytes | None) -> DataFrame:
     return hashed.select(F.col("key").cast(kind).alias(key), "words", "seeds")
 
 
-def _seed_map(items: DataFrame) -> bytes:
-    """One bit for each seed of the benchmark, modulo SEED_BITS."""
-    # A signed hash and its unsigned form differ by 2**64, which SEED_BITS divides.
-    bits = items.select(F.explode("seeds").alias("seed")).select((F.pmod("seed", F.lit(SEED_BITS)) + 1).alias("bit"))
-    marked = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bits = bytearray(SEED_BITS // 8)
-    for bucket, part in marked.collect():
-        bits[(bucket - 1) * len(part): bucket * len(part)] = part
-    return bytes(bits)
-
-
 def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Rows (doc_id, item_id, coverage, n_tiles) of documents that hold `coverage` or more
     of a benchmark item.
@@ -120,7 +104,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     folder = work_dir(spark, "decontamination")
     _hashed(benchmark, "item_id", None).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    _hashed(documents, "doc_id", _seed_map(items)).write.parquet(f"{folder}/documents")
+    known = bit_map(items.select(F.explode("seeds").alias("seed")), F.col("seed"))
+    _hashed(documents, "doc_id", known).write.parquet(f"{folder}/documents")
     hits = spark.read.parquet(f"{folder}/documents")
     seeds = hits.select("doc_id", F.explode("seeds").alias("seed"))
     item_seeds = items.select("item_id", (F.octet_length("words") / 8).alias("n_words"), F.explode("seeds").alias("seed"))

@@ -14,13 +14,13 @@ from chargeflow._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-GROUPS = 32
+GROUPS = 256
 FAN_OUT = 16
 PAIRS_AT_ONCE = 1 << 18
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount((hashes >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    return np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
 def may_be_alike(a: dict, b: dict, percent: int) -> np.ndarray:

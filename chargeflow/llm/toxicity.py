@@ -84,7 +84,7 @@ def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, steps: int
         z = np.bincount(sentence, w[bag], len(owner)) + bias
         clean = np.bincount(owner, np.logaddexp(0, z), len(texts)) + np.logaddexp(0, leak)  # -log P(clean)
         # d likelihood / d clean: -1 where the label is 0, P(clean) / P(toxic) where it is 1
-        pull = scale * np.where(toxic == 1, 1 / np.expm1(np.maximum(clean, 1e-9)), -1.0)
+        pull = scale * np.where(toxic == 1, 1 / np.expm1(np.clip(clean, 1e-9, 500)), -1.0)
         by_sentence = pull[owner] / (1 + np.exp(-z))
         slope = np.concatenate([np.bincount(bag, by_sentence[sentence], len(w)) - 1e-4 * w,
                                 [by_sentence.sum(), pull.sum() / (1 + np.exp(-leak))]])

@@ -16,13 +16,24 @@ ship_by_value(__name__)
 
 GROUPS = 256
 FAN_OUT = 16
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 13
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
     return np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """One byte a count where all of them fit, else four."""
+    return (counts.astype(np.uint8) if counts.max() < 256 else counts).tobytes()
+
+
+def unpack_counts(packed) -> np.ndarray:
+    """The points of many packed counts, one row each."""
+    kinds = (np.uint8, np.int32)
+    return np.array([np.frombuffer(p, dtype=kinds[len(p) > GROUPS]) for p in packed], dtype=np.int32).reshape(-1, GROUPS)
+
+
 def may_be_alike(a: dict, b: dict, percent: int) -> np.ndarray:
     """False where no set below a and b can reach that similarity, or where all of them
     are known to be connected. With overlap o, o / (a + b - o) >= p means

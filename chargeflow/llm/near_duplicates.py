@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chargeflow._shipping import ship_by_value
 from chargeflow.llm.bit_map import bit_map, marked
-from chargeflow.llm.count_tree import CountTree, group_counts, may_be_alike
+from chargeflow.llm.count_tree import CountTree, group_counts, may_be_alike, pack_counts, unpack_counts
 from chargeflow.llm.text_hashes import run_hashes, word_hashes
 from chargeflow.session import work_dir
 
@@ -50,7 +50,7 @@ def _common_runs(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, (run_set(text) % np.uint64(CELLS)).astype(np.int64), 1)
-        cells = np.flatnonzero(counts > 4 * counts.mean() + 4)
+        cells = np.flatnonzero(counts > counts.mean() + 3 * np.sqrt(counts.mean()) + 1)
         yield pd.DataFrame({"cell": cells, "n": counts[cells]})
 
     table = np.zeros(CELLS, dtype=np.uint8)
@@ -69,23 +69,19 @@ def _signatures(texts: DataFrame, common: np.ndarray, percent: int) -> DataFrame
                 n = len(runs)
                 order = np.lexsort((runs, common[(runs % np.uint64(CELLS)).astype(np.int64)]))
                 rare = runs[order[: n - -(-percent * n // 100) + 1]]
-                out.append((name, n, hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), group_counts(runs).tobytes(), rare.view(np.int64)))
+                out.append((name, n, hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), pack_counts(group_counts(runs)), rare.view(np.int64)))
             yield pd.DataFrame(out, columns=["id", "n", "digest", "counts", "rare"])
 
     return texts.mapInPandas(sign, "id long, n long, digest binary, counts binary, rare array<long>")
 
 
-def _vectors(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.int32).reshape(len(column), -1)
-
-
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: str, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that really are as alike as asked."""
     spark = pairs.sparkSession
 
     @F.pandas_udf("boolean")
     def possible(n_a: pd.Series, counts_a: pd.Series, n_b: pd.Series, counts_b: pd.Series) -> pd.Series:
-        side = lambda n, counts, c: {"least": n.to_numpy(), "most": n.to_numpy(), "counts": _vectors(counts), "first": c, "last": c}
+        side = lambda n, counts, c: {"least": n.to_numpy(), "most": n.to_numpy(), "counts": unpack_counts(counts), "first": c, "last": c}
         return pd.Series(may_be_alike(side(n_a, counts_a, 0), side(n_b, counts_b, 1), percent))
 
     about = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}"))
@@ -142,7 +138,11 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
 def _across_components(shared: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a run, lie in different components and may be alike."""
     placed = shared.join(components, "id", "left").select("run", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("run").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n_rows")).where("first < last")
+    mixed = placed.groupBy("run").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n_rows"),
+        F.bit_xor(F.xxhash64("id")).alias("members")).where("first < last")
+    # The runs of one passage mostly have the same members; one of them is enough.
+    mixed = mixed.groupBy("first", "last", "n_rows", "members").agg(F.min("run").alias("run"))
     blocks = F.ceil(F.col("n_rows") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     met = placed.join(mixed.select("run", "n_rows"), "run").select("run", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -160,7 +160,7 @@ def _across_components(shared: DataFrame, components: DataFrame, classes: DataFr
             rest, rows = rows[open_from:], rows[:open_from]
             if len(rows):
                 ids = rows["id"].to_numpy()
-                tree = CountTree(rows["meeting"].to_numpy(), rows["component"].to_numpy(), rows["n"].to_numpy(), _vectors(rows["counts"]))
+                tree = CountTree(rows["meeting"].to_numpy(), rows["component"].to_numpy(), rows["n"].to_numpy(), unpack_counts(rows["counts"]))
                 for a, b in tree.pairs(percent):
                     yield pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
 
@@ -194,7 +194,16 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     classes = spark.read.parquet(f"{folder}/classes")
     runs = classes.select("id", F.explode("rare").alias("run"))
     runs.groupBy("run").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("run", "leader").write.parquet(f"{folder}/leaders")
-    runs.join(spark.read.parquet(f"{folder}/leaders"), "run").write.parquet(f"{folder}/shared")
+    leaders = spark.read.parquet(f"{folder}/leaders")
+    may_be_shared = bit_map(leaders, F.col("run"))
+
+    def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [rare[marked(may_be_shared, rare.view(np.uint64))] for rare in batch["rare"]]
+            yield pd.DataFrame({"id": batch["id"], "rare": kept})
+
+    likely = classes.select("id", "rare").mapInPandas(keep_shared, "id long, rare array<long>")
+    likely.select("id", F.explode("rare").alias("run")).join(leaders, "run").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     to_leader = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(to_leader, classes, texts, f"{folder}/leader", percent)

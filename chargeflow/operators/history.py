@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.charges import utc_year
-from chargeflow.operators.quality import MAX_ID_LENGTH, id_counts
+from chargeflow.operators.quality import MAX_ID_LENGTH, id_counts, stored
 
 READING_COLUMNS = ["id", "year", "sector", "stratum", "consumption", "file_name", "line_no", "loaded_at"]
 LATE_YEARS = 2
@@ -83,10 +83,12 @@ def file_arrivals_report(readings: DataFrame, min_years: int = LATE_YEARS) -> Da
 
 def file_quality(encoded_with_rate: DataFrame) -> DataFrame:
     """Per file counts of each kind of defect. Input carries sector_id and rate."""
-    counts = id_counts(encoded_with_rate).where(F.col("n_copies") > 1).select(
+    counts = stored(id_counts(encoded_with_rate).where(F.col("n_copies") > 1).select(
         F.col("id").alias("_rid"), F.lit(True).alias("_repeated")
-    )
-    df = encoded_with_rate.join(counts, F.col("id") == F.col("_rid"), "left")
+    ))
+    # Rows without an id spread over the join by their line; ids from that key match nothing.
+    key = F.coalesce("id", F.concat(F.lit("\0"), F.xxhash64("file_name", "line_no").cast("string")))
+    df = encoded_with_rate.withColumn("_key", key).join(counts, F.col("_key") == F.col("_rid"), "left")
     amount = F.col("consumption")
 
     def n(cond):

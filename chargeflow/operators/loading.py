@@ -3,12 +3,13 @@
 Each row is accepted or rejected with the first reason that applies. Among valid
 rows sharing an id the earliest arrival (loaded_at, file_name, line_no, then the
 physical row) is accepted, so exactly one copy of a line loaded twice gets in.
-Choosing the winner is a partial aggregate per id followed by one join, which
-adaptive execution splits when one id is very frequent.
+Only ids that occur more than once, or were loaded before, are joined back to the
+rows. They are stored first, which lets adaptive execution split a very frequent id.
 
-Writes are idempotent: a load writes its own partition (`load_id`) of the fact
-and quarantine tables with dynamic partition overwrite, and records the files it
-loaded last, so a stopped or repeated load can simply run again.
+Writes are idempotent: a load owns the folder of its `load_id` in the fact and
+quarantine tables and replaces it whole, and records the files it loaded last, so a
+stopped or repeated load can simply run again. Tables are read with their declared
+schema, so a load without a single accepted row is a table like any other.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.operators.quality import row_reason
+from chargeflow.operators.quality import row_reason, stored
 from chargeflow.operators.rating import FACT_COLUMNS, FACT_TYPES, STORED_TYPES, as_stored
 from chargeflow.session import checkpoint_root, work_dir
 from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 LOAD_ID = "load_id"
-# Partitions over which rows without an id are spread in the duplicate join.
-NULL_ID_SALTS = 64
+ID_BUCKET = "id_bucket"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
+QUARANTINE_SCHEMA = "file_name string, line_no long, id string, reason string"
+LEDGER_SCHEMA = "file_name string"
 
 
 def arrival_key() -> F.Column:
@@ -47,9 +49,9 @@ def classify(
     as duplicate_id; keep="last" accepts the latest. Valid rows whose id is in
     loaded_ids (ids loaded before) are rejected with loaded_reason.
 
-    The winner per id is a partial aggregate over the valid rows; one left join
-    then marks every row. Rows without an id get a salt in the join key, so they
-    spread over partitions instead of meeting under one null key.
+    The first (or last) arrival per id is a partial aggregate over the valid rows.
+    Rejected rows, those without an id among them, take a join key of their own, so
+    they spread over partitions instead of meeting under one key.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
@@ -58,26 +60,22 @@ def classify(
     chosen = (
         df.where(F.col("reason").isNull())
         .groupBy(F.col("id").alias("_cid"))
-        .agg(pick(arrival_key()).alias("_chosen"))
-        .withColumn("_csalt", F.lit(0))
+        .agg(pick(arrival_key()).alias("_chosen"), F.count(F.lit(1)).alias("_n"))
     )
     if loaded_ids is not None:
         loaded = loaded_ids.select(F.col("id").alias("_loaded_id")).distinct()
         chosen = chosen.join(loaded, F.col("_cid") == F.col("_loaded_id"), "left")
-        already = F.col("_loaded_id").isNotNull()
     else:
         chosen = chosen.withColumn("_loaded_id", F.lit(None).cast("string"))
-        already = F.lit(False)
-    salt = F.when(F.col("id").isNull(), F.pmod(F.xxhash64(ROW_REF), F.lit(NULL_ID_SALTS)) + 1).otherwise(0)
-    marked = df.withColumn("_salt", salt).join(
-        chosen, (F.col("id") == F.col("_cid")) & (F.col("_salt") == F.col("_csalt")), "left"
-    )
+    contested = stored(chosen.where((F.col("_n") > 1) | F.col("_loaded_id").isNotNull()))
+    key = F.when(F.col("reason").isNull(), F.col("id")).otherwise(F.xxhash64(ROW_REF).cast("string"))
+    marked = df.withColumn("_key", key).join(contested, F.col("_key") == F.col("_cid"), "left")
     reason = F.coalesce(
         F.col("reason"),
-        F.when(already, F.lit(loaded_reason)),
+        F.when(F.col("_loaded_id").isNotNull(), F.lit(loaded_reason)),
         F.when(arrival_key() != F.col("_chosen"), F.lit("duplicate_id")),
     )
-    return marked.withColumn("reason", reason).drop("_salt", "_cid", "_chosen", "_csalt", "_loaded_id")
+    return marked.withColumn("reason", reason).drop("_key", "_cid", "_chosen", "_n", "_loaded_id")
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
@@ -133,26 +131,28 @@ FACT_SCHEMA = T.StructType([T.StructField(c, _TYPES[FACT_TYPES[c]]) for c in FAC
 STORED_SCHEMA = T.StructType([T.StructField(c, _TYPES[STORED_TYPES[c]]) for c in FACT_COLUMNS])
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """A partitioned parquet table without its layout columns, or None if absent."""
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | str, exclude_load: str | None = None) -> DataFrame | None:
+    """The rows of all loads at `path`, or of all but one; None if there is no table."""
     if not _exists(spark, path):
         return None
-    df = spark.read.parquet(path)
-    df = df.drop(*[c for c in (LOAD_ID, "id_bucket") if c in df.columns])
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return df
+    df = _with_layout(spark, path, schema)
+    if exclude_load is not None:
+        df = df.where(F.col(LOAD_ID) != exclude_load)
+    return df.drop(LOAD_ID, ID_BUCKET)
 
 
-def _write_partition(df: DataFrame, path: str, load_id: str, buckets: int | None = None) -> None:
-    """Write df as partition load_id (and, with buckets, by id bucket within it),
-    replacing only those partitions."""
-    out = df.withColumn(LOAD_ID, F.lit(load_id))
-    keys = [LOAD_ID]
-    if buckets:
-        out = out.withColumn("id_bucket", F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int"))
-        keys = ["id_bucket", LOAD_ID]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+def _with_layout(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    layout = [T.StructField(LOAD_ID, T.StringType()), T.StructField(ID_BUCKET, T.IntegerType())]
+    return spark.read.schema(T.StructType([*declared.fields, *layout])).parquet(path)
+
+
+def write_partition(df: DataFrame, path: str, load_id: str, buckets: int | None = None) -> None:
+    """Write df as load `load_id` of the table at `path`, by id bucket if `buckets` is
+    given, replacing everything that an earlier attempt of that load wrote."""
+    rows = df.withColumn(ID_BUCKET, id_bucket(buckets)).hint("rebalance", ID_BUCKET) if buckets else df
+    out = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (out.partitionBy(ID_BUCKET) if buckets else out).parquet(f"{path}/{LOAD_ID}={load_id}")
 
 
 def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stored_types: bool = False) -> None:
@@ -162,12 +162,13 @@ def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stor
     recomputing the rating and the duplicate resolution.
     """
     checkpoint_root(classified.sparkSession)
-    staged = classified.checkpoint(eager=True)
+    needed = dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS])
+    staged = classified.select(*needed).checkpoint(eager=True)
     facts = accepted_facts(staged)
     if stored_types:
         facts = as_stored(facts)
-    _write_partition(facts, store.facts, load_id, store.buckets)
-    _write_partition(rejected_rows(staged), store.quarantine, load_id)
+    write_partition(facts, store.facts, load_id, store.buckets)
+    write_partition(rejected_rows(staged), store.quarantine, load_id)
 
 
 def replace_facts(spark: SparkSession, classified: DataFrame, target: str) -> DataFrame:
@@ -175,16 +176,15 @@ def replace_facts(spark: SparkSession, classified: DataFrame, target: str) -> Da
     staged_root = work_dir(spark, "reload")
     store = FactStore(staged_root)
     write_load(classified, store)
-    read_partitioned(spark, store.facts).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    read_partitioned(spark, store.facts, FACT_SCHEMA).write.mode("overwrite").parquet(target)
+    return spark.read.schema(FACT_SCHEMA).parquet(target)
 
 
 def next_load_id(spark: SparkSession, store: FactStore) -> int:
     """One more than the highest load recorded in the ledger, 1 for the first."""
-    ledger = read_partitioned(spark, store.ledger)
-    if ledger is None:
+    if not _exists(spark, store.ledger):
         return 1
-    row = spark.read.parquet(store.ledger).agg(F.max(F.col(LOAD_ID).cast("int")).alias("m")).collect()[0]
+    row = _with_layout(spark, store.ledger, LEDGER_SCHEMA).agg(F.max(F.col(LOAD_ID).cast("int")).alias("m")).collect()[0]
     return (row["m"] or 0) + 1
 
 
@@ -197,16 +197,16 @@ def loaded_ids(spark: SparkSession, store: FactStore, exclude_load: str | None =
     """
     if not _exists(spark, store.facts):
         return None
-    df = spark.read.parquet(store.facts)
+    df = _with_layout(spark, store.facts, "id string")
     if exclude_load is not None:
         df = df.where(F.col(LOAD_ID) != F.lit(exclude_load))
-    if for_ids is not None and "id_bucket" in df.columns:
+    if for_ids is not None:
         wanted = [
             r["b"] for r in for_ids.where(F.col("id").isNotNull()).select(
                 F.pmod(F.xxhash64(F.col("id")), F.lit(store.buckets)).cast("int").alias("b")
             ).distinct().collect()
         ]
-        df = df.where(F.col("id_bucket").isin(wanted))
+        df = df.where(F.col(ID_BUCKET).isin(wanted))
     return df.select("id")
 
 
@@ -218,13 +218,13 @@ def load_new_files(spark: SparkSession, rated: DataFrame, store: FactStore) -> i
     stopped at any point is repeated whole by the next run. Returns the load id.
     """
     load_id = next_load_id(spark, store)
-    ledger = read_partitioned(spark, store.ledger)
+    ledger = read_partitioned(spark, store.ledger, LEDGER_SCHEMA)
     todo = rated if ledger is None else rated.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
     earlier = loaded_ids(spark, store, exclude_load=str(load_id))
     classified = classify(todo, loaded_ids=earlier)
     write_load(classified, store, str(load_id))
     files = todo.select("file_name").distinct()
-    _write_partition(files, store.ledger, str(load_id))
+    write_partition(files, store.ledger, str(load_id))
     return load_id
 
 
@@ -234,7 +234,6 @@ def merge_latest(target: DataFrame, winners: DataFrame) -> DataFrame:
     return as_stored(kept).unionByName(as_stored(winners.select(*FACT_COLUMNS)))
 
 
-ID_BUCKET = "id_bucket"
 DEFAULT_ID_BUCKETS = 256
 
 
@@ -246,18 +245,17 @@ def id_bucket(buckets: int) -> F.Column:
 def write_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
     """Write a fact table laid out in `buckets` folders by a hash of its id, so a
     merge rewrites only the folders its ids fall in."""
-    # Ids are unique in a fact table, so buckets are even; one task writes each.
+    # Rebalancing gathers small buckets in a task and gives a large one several tasks.
     (
         as_stored(facts).withColumn(ID_BUCKET, id_bucket(buckets))
-        .repartition(ID_BUCKET)
+        .hint("rebalance", ID_BUCKET)
         .write.mode("overwrite").partitionBy(ID_BUCKET).parquet(path)
     )
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A fact table at `path`, bucketed or not, as the seven fact columns."""
-    df = spark.read.parquet(path)
-    return df.drop(ID_BUCKET) if ID_BUCKET in df.columns else df
+    return _with_layout(spark, path, STORED_SCHEMA).drop(LOAD_ID, ID_BUCKET)
 
 
 def _bucket_count(spark: SparkSession, path: str) -> int | None:
@@ -294,13 +292,13 @@ def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFr
         return spark.read.parquet(target)
     new = as_stored(winners.select(*FACT_COLUMNS)).withColumn(ID_BUCKET, id_bucket(buckets))
     touched = new.select(F.col(ID_BUCKET).alias("_touched")).distinct()
-    current = spark.read.parquet(target)
+    current = _with_layout(spark, target, STORED_SCHEMA).drop(LOAD_ID)
     in_touched = current.join(F.broadcast(touched), F.col(ID_BUCKET) == F.col("_touched"), "left_semi")
     kept = in_touched.join(new.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
     merged = kept.select(*FACT_COLUMNS, ID_BUCKET).unionByName(new)
-    merged.repartition(ID_BUCKET).write.partitionBy(ID_BUCKET).parquet(staging)
+    merged.hint("rebalance", ID_BUCKET).write.partitionBy(ID_BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging).write.mode("overwrite")
+        _with_layout(spark, staging, STORED_SCHEMA).drop(LOAD_ID).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(target)
     )
     return read_facts(spark, target)

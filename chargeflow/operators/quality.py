@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.sources.rules import RuleSet
+from chargeflow.session import checkpoint_root
 
 MAX_ID_LENGTH = 255
 # decimal(18,2) holds 16 integer digits.
@@ -21,6 +22,13 @@ REQUIRED_FACT_COLUMNS = ["id", "sector_id", "rate", "charge"]
 REASONS = ["missing_id", "id_too_long", "unknown_sector", "no_tariff", "missing_charge", "duplicate_id"]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df written to the shared checkpoint folder. A join with it has plain shuffles on
+    both sides, which adaptive execution can split where one key is very frequent."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def id_counts(readings: DataFrame) -> DataFrame:
     """id and n_copies, the number of rows carrying it (non-null ids only)."""
     return readings.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n_copies"))
@@ -37,7 +45,7 @@ def duplicate_keys(readings: DataFrame, existing: DataFrame | None = None) -> Da
         ).drop("_loaded_id")
     else:
         counts = counts.withColumn("_loaded", F.lit(False))
-    flagged = counts.where((F.col("n_copies") > 1) | F.col("_loaded"))
+    flagged = stored(counts.where((F.col("n_copies") > 1) | F.col("_loaded")))
     reasons = F.filter(
         F.array(
             F.when(F.col("n_copies") > 1, F.lit("repeated")),

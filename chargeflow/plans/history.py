@@ -39,5 +39,5 @@ def file_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def file_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: the count of each kind of defect."""
     t = Tables(spark, root)
-    rules = t.rules(("tariffs", "sectors"))
+    rules = t.rules(()).one_per_key()
     return history.file_quality(join_tariff(encode_sector(t.readings(), rules), rules))

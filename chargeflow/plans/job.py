@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow.operators import batches as B
 from chargeflow.operators import loading, rating
+from chargeflow.operators.quality import stored
 from chargeflow.session import work_dir
 from chargeflow.sources import catalog
 from chargeflow.sources.catalog import StarSchema
@@ -27,7 +28,7 @@ def run_rating_job(spark: SparkSession, root: str, target: str | None = None) ->
     catalog.ensure_star_tables(spark, star)
     catalog.seed_if_empty(spark, star.dim_table)
 
-    classified = loading.classify(rating.rate_readings(t.readings(with_ref=True), rules)).checkpoint(eager=True)
+    classified = stored(loading.classify(rating.rate_readings(t.readings(with_ref=True), rules)))
     catalog.replace_table_rows(loading.accepted_facts(classified), star.fact_table)
     loading.rejected_rows(classified).write.mode("overwrite").parquet(f"{target}/quarantine")
 

@@ -38,7 +38,7 @@ def truncate_reload(spark: SparkSession, root: str) -> DataFrame:
     target = _fact_copy(spark, t, "reload")
     rows = classified(spark, root)
     loading.replace_facts(spark, rows, target)
-    return spark.read.parquet(target).select(*[F.col(c).cast(loading.FACT_SCHEMA[c].dataType) for c in rating.FACT_COLUMNS])
+    return spark.read.schema(loading.FACT_SCHEMA).parquet(target)
 
 
 def append_facts_checked(spark: SparkSession, root: str) -> DataFrame:

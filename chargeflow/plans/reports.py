@@ -47,14 +47,14 @@ def cap_floor_impact(spark: SparkSession, root: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     """For each year and sector in the readings, whether tariff, cap and floor exist."""
     t = Tables(spark, root)
-    rules = t.rules()
+    rules = t.rules(()).one_per_key()
     return reports.rule_coverage(encode_sector(t.readings(), rules), rules)
 
 
 def unmatched_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings without a tariff, grouped by normalised sector and stratum."""
     t = Tables(spark, root)
-    return reports.unmatched_readings(join_tariff(t.readings(), t.rules(("tariffs",))))
+    return reports.unmatched_readings(join_tariff(t.readings(), t.rules(()).one_per_key()))
 
 
 def top_charges_per_year(spark: SparkSession, root: str) -> DataFrame:

@@ -41,19 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     When the setting is absent and Spark runs in local mode, a fresh local folder is
-    taken and set; on a cluster the setting is required.
+    taken for the application; on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="chargeflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 

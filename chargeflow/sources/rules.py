@@ -8,7 +8,7 @@ records the row counts it saw, which bound the size of each broadcast lookup.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +63,19 @@ class RuleSet:
             return F.broadcast(df)
         return df
 
+    def one_per_key(self) -> RuleSet:
+        """The rules with one row per key, for reports that ask only whether a rule exists.
+
+        Of repeated keys the largest value stays, which is null only if all are.
+        """
+        return replace(
+            self,
+            tariffs=self.tariffs.groupBy("sector_key", "stratum").agg(F.min("sector").alias("sector"), F.max("rate").alias("rate")),
+            caps=self.caps.groupBy("year", "sector_key").agg(F.min("sector").alias("sector"), F.max("cap_amount").alias("cap_amount")),
+            floors=self.floors.groupBy("year").agg(F.max("floor_amount").alias("floor_amount")),
+            sectors=self.sectors.groupBy("sector_key").agg(F.min("sector_id").alias("sector_id"), F.min("sector_name").alias("sector_name")),
+        )
+
 
 def typed_tariffs(tariff_rules: DataFrame) -> DataFrame:
     """Tariff rules with blank-stripped sector, its key, integer stratum and rate."""

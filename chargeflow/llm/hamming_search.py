@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from chargeflow._shipping import ship_by_value
 from chargeflow.session import work_dir
@@ -28,7 +29,7 @@ BLOCK_QUERIES = 1_024
 MASKS = [np.array([v for v in range(256) if v.bit_count() == r]) for r in range(9)]
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def sign_code(vectors: pd.Series) -> pd.Series:
     """Bit 1 for each element above 0; null without a vector. Null elements count as 0."""
     return vectors.map(lambda v: None if v is None else np.packbits(np.asarray(v, dtype=float) > 0).tobytes())

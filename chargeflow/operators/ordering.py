@@ -1,114 +1,44 @@
 """Running counts and sums in a total order, at any group size.
 
-A window ordered within one group puts the whole group in one task, and one
-delivered file can hold a large share of all rows. `running_totals` instead
-range-partitions the rows on (group, order keys), so a large group spans many
-partitions, and works in three steps over that single shuffle:
-
-1. each partition reports its first and last group and the totals of its last
-   group (one row per partition);
-2. from those rows, the carry of each partition, the totals of its first group in
-   all earlier partitions, is computed and broadcast (its size is the partition
-   count);
-3. each partition adds running totals locally, in order, starting from its carry.
-
-When a first, cheap aggregate shows that the largest group (or the whole table,
-without groups) has at most `max_rows_per_task` rows, a plain window does the
-same work, since then no task can receive more than that bound.
-
-The range-partitioned rows are checkpointed once to the shared checkpoint
-folder, tagged with their partition, so steps 1 and 3 read the very same
-partitions and a lost executor recomputes nothing from a new shuffle. Order keys
-must make the order total where it matters; ties are numbered in an arbitrary
+A window over one group puts the whole group in one task, and one delivered file can
+hold a large share of all rows. `running_totals` instead cuts the rows into ranges of
+(group, order keys), so a large group spans many ranges:
+
+1. the rows are written once to the shared checkpoint folder with the number of their
+   range, so that both later steps see the same ranges and a lost executor recomputes
+   nothing from a new cut;
+2. the totals of each group in each range give what the group held in earlier ranges.
+   Only the group that a range begins with can have begun earlier, so these carried
+   totals are at most one row per range and are broadcast;
+3. a window within each range and group adds the running totals to what was carried.
+
+Order keys must make the order total where it matters; ties are numbered in an arbitrary
 but consistent way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.session import checkpoint_root, shuffle_partitions
-
-# Largest group that one task may number with a window.
-DEFAULT_MAX_ROWS_PER_TASK = 2_000_000
+from chargeflow.operators.quality import stored
 
-_PART = "_rt_part"
-_CARRY_GROUP = "_rt_carry_group"
-_CARRY = "_rt_carry_"
-_NONE = object()
+_RANGE = "_rt_range"
+_CARRIED = "_rt_carried_"
 
 
-def _measure_types(df: DataFrame, count_as: str | None, sums: dict[str, str]) -> dict[str, T.DataType]:
-    types = {}
-    if count_as:
-        types[count_as] = T.LongType()
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    for out, src in sums.items():
-        source = fields[src]
+def _measures(df: DataFrame, count_as: str | None, sums: dict[str, str]) -> dict[str, tuple[Column, T.DataType]]:
+    """Per output name, the value that each row adds and the type of the total."""
+    measures = {count_as: (F.lit(1), T.LongType())} if count_as else {}
+    for name, source in sums.items():
+        kind = df.schema[source].dataType
         # A running decimal sum keeps the scale but needs the widest precision.
-        types[out] = T.DecimalType(38, source.scale) if isinstance(source, T.DecimalType) else source
-    return types
-
-
-def _values(pdf: pd.DataFrame, measure: str, count_as: str | None, sums: dict[str, str]) -> np.ndarray:
-    if measure == count_as:
-        return np.ones(len(pdf), dtype=np.int64)
-    col = pdf[sums[measure]]
-    if col.dtype == object:
-        values = col.to_numpy(dtype=object)
-        values[pd.isna(values)] = Decimal(0)
-        return values
-    return np.nan_to_num(col.to_numpy(), nan=0)
-
-
-def _segmented(groups: np.ndarray, values: np.ndarray, start_group, start_total):
-    """Running sums of values that restart where the group changes.
-
-    The first segment continues from start_total when its group is start_group.
-    """
-    n = len(values)
-    if n == 0:
-        return values
-    flags = np.empty(n, dtype=bool)
-    flags[0] = start_group is _NONE or not (groups[0] == start_group)
-    if n > 1:
-        flags[1:] = groups[1:] != groups[:-1]
-    idx = np.arange(n)
-    seg_start = np.maximum.accumulate(np.where(flags, idx, 0))
-    cs = np.cumsum(values)
-    prev = np.concatenate([np.zeros(1, dtype=cs.dtype) if cs.dtype != object else np.array([0], dtype=object), cs[:-1]])
-    out = cs - prev[seg_start]
-    if not flags[0]:
-        first_segment = seg_start == 0
-        out = np.where(first_segment, out + start_total, out)
-    return out
-
-
-def _largest_group(df: DataFrame, within: str | None) -> int:
-    """Rows of the largest group, or of the whole table without groups."""
-    if within is None:
-        return df.count()
-    row = df.groupBy(within).count().agg(F.max("count").alias("m")).collect()[0]
-    return row["m"] or 0
-
-
-def _window_totals(df, order_by, within, count_as, sums, types) -> DataFrame:
-    """The same totals by one window per group, for groups of bounded size."""
-    w = Window.orderBy(*order_by) if within is None else Window.partitionBy(within).orderBy(*order_by)
-    frame = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    if count_as:
-        out = out.withColumn(count_as, F.row_number().over(w).cast(types[count_as]))
-    for name, src in sums.items():
-        out = out.withColumn(name, F.sum(F.coalesce(F.col(src), F.lit(0))).over(frame).cast(types[name]))
-    return out
+        kind = T.DecimalType(38, kind.scale) if isinstance(kind, T.DecimalType) else kind
+        measures[name] = (F.coalesce(F.col(source), F.lit(0)), kind)
+    return measures
 
 
 def running_totals(
@@ -118,119 +48,38 @@ def running_totals(
     count_as: str | None = None,
     sums: dict[str, str] | None = None,
     num_partitions: int | None = None,
-    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add running totals to every row, in order of `order_by` within `within`.
 
-    count_as names a 1-based running row count; sums maps output names to columns
-    to accumulate (decimal, integer or double), a null counting as 0. Totals restart for each value of
-    `within`; without it they run over the whole table. Returns df's columns plus
-    the totals, partitioned by range of the order.
+    count_as names a 1-based running row count; sums maps output names to columns to
+    accumulate (decimal, integer or double), a null counting as 0. Totals restart for
+    each value of `within`, rows without a value being one group; without `within` they
+    run over the whole table. `num_partitions` sets the number of ranges, which
+    otherwise follows the session's shuffle settings. Returns df's columns plus the totals.
     """
-    sums = dict(sums or {})
-    measures = ([count_as] if count_as else []) + list(sums)
+    measures = _measures(df, count_as, dict(sums or {}))
     if not measures:
         raise ValueError("running_totals needs count_as or sums")
-    keys = ([within] if within else []) + list(order_by)
-    types = _measure_types(df, count_as, sums)
-    if num_partitions is None and _largest_group(df, within) <= max_rows_per_task:
-        return _window_totals(df, order_by, within, count_as, sums, types)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
-    group_type = df.schema[within].dataType if within else T.IntegerType()
-    base_cols = df.columns
-
-    checkpoint_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+    group = [within] if within else []
+    ranges = [num_partitions] if num_partitions else []
+    ranged = stored(df.repartitionByRange(*ranges, *group, *order_by).withColumn(_RANGE, F.spark_partition_id()))
+
+    per_range = ranged.groupBy(_RANGE, *group).agg(*[F.sum(value).alias(name) for name, (value, _) in measures.items()])
+    earlier = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(
+        F.col(_RANGE).alias(_CARRIED + "range"),
+        *[F.col(g).alias(_CARRIED + "group") for g in group],
+        *[F.sum(name).over(earlier).alias(_CARRIED + "of_" + name) for name in measures],
+    ).where(F.col(_CARRIED + "of_" + next(iter(measures))).isNotNull())
+    same = F.col(_RANGE) == F.col(_CARRIED + "range")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(_CARRIED + "group"))
+
+    so_far = Window.partitionBy(_RANGE, *group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(carried), same, "left").select(
+        *df.columns,
+        *[
+            (F.sum(value).over(so_far) + F.coalesce(F.col(_CARRIED + "of_" + name), F.lit(0))).cast(kind).alias(name)
+            for name, (value, kind) in measures.items()
+        ],
     )
-
-    def group_array(pdf: pd.DataFrame) -> np.ndarray:
-        if within:
-            return pdf[within].to_numpy(dtype=object)
-        return np.zeros(len(pdf), dtype=np.int64)
-
-    # Step 1: one row per non-empty partition.
-    summary_schema = T.StructType(
-        [T.StructField(_PART, T.IntegerType()), T.StructField("_first", group_type), T.StructField("_last", group_type)]
-        + [T.StructField("_last_" + m, types[m]) for m in measures]
-    )
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, first, last_group, totals = None, _NONE, _NONE, {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = group_array(pdf)
-            if part is None:
-                part = int(pdf[_PART].iloc[0])
-                first = groups[0]
-            for m in measures:
-                run = _segmented(groups, _values(pdf, m, count_as, sums), last_group, totals.get(m, 0))
-                totals[m] = run[-1]
-            last_group = groups[-1]
-        for m in measures:
-            if isinstance(types[m], T.DecimalType) and part is not None:
-                totals[m] = Decimal(totals[m])
-        if part is not None:
-            row = {_PART: [part], "_first": [first], "_last": [last_group]}
-            for m in measures:
-                row["_last_" + m] = [totals[m]]
-            yield pd.DataFrame(row)
-
-    sorted_ranged = ranged.sortWithinPartitions(*keys)
-    summary = sorted_ranged.mapInPandas(summarize, summary_schema)
-
-    # Step 2: carry of each partition's first group from earlier partitions.
-    run_w = Window.partitionBy("_last").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
-    order_w = Window.orderBy(_PART)
-    staged = summary
-    for m in measures:
-        staged = staged.withColumn("_run_" + m, F.sum("_last_" + m).over(run_w).cast(types[m]))
-    staged = staged.withColumn("_prev_last", F.lag("_last").over(order_w))
-    for m in measures:
-        staged = staged.withColumn("_prev_run_" + m, F.lag("_run_" + m).over(order_w))
-    carry = staged.where(F.col("_prev_last").eqNullSafe(F.col("_first")) & F.col("_prev_last").isNotNull() | (
-        F.lit(within is None) & F.col("_prev_last").isNotNull())).select(
-        F.col(_PART), F.col("_first").alias(_CARRY_GROUP),
-        *[F.col("_prev_run_" + m).alias(_CARRY + m) for m in measures],
-    )
-
-    # Step 3: local running totals from the carry.
-    out_schema = T.StructType(
-        [f for f in df.schema.fields] + [T.StructField(m, types[m]) for m in measures]
-    )
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, totals = _NONE, {}
-        started = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not started:
-                started = True
-                carry_group = pdf[_CARRY_GROUP].iloc[0]
-                has_carry = pdf[_CARRY + measures[0]].notna().iloc[0]
-                if has_carry:
-                    group = carry_group if within else 0
-                    totals = {m: pdf[_CARRY + m].iloc[0] for m in measures}
-            groups = group_array(pdf)
-            out = pdf[base_cols].copy()
-            for m in measures:
-                run = _segmented(groups, _values(pdf, m, count_as, sums), group, totals.get(m, 0))
-                if isinstance(types[m], T.DecimalType):
-                    run = np.array([Decimal(x) for x in run], dtype=object)
-                out[m] = run
-                totals[m] = run[-1]
-            group = groups[-1]
-            yield out
-
-    joined = ranged.join(F.broadcast(carry), _PART, "left").sortWithinPartitions(*keys)
-    return joined.mapInPandas(apply, out_schema)
-
-
-from chargeflow._shipping import ship_by_value
-
-ship_by_value(__name__)

@@ -18,8 +18,11 @@ MAX_ID_LENGTH = 255
 MAX_MONEY = 10 ** 16
 REQUIRED_FACT_COLUMNS = ["id", "sector_id", "rate", "charge"]
 
+# Flag of readings whose delivered line could not be parsed; tables of readings lack it.
+MALFORMED = "malformed"
+
 # Rejection reasons in the order they are tested.
-REASONS = ["missing_id", "id_too_long", "unknown_sector", "no_tariff", "missing_charge", "duplicate_id"]
+REASONS = ["malformed_line", "missing_id", "id_too_long", "unknown_sector", "no_tariff", "missing_charge", "duplicate_id"]
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -93,8 +96,10 @@ def nonconforming(readings: DataFrame) -> DataFrame:
 
 def row_reason(rated: DataFrame) -> F.Column:
     """The first reason a rated row cannot be loaded, ignoring other rows; null if none."""
+    malformed = F.col(MALFORMED) if MALFORMED in rated.columns else F.lit(False)
     return (
-        F.when(F.col("id").isNull(), F.lit("missing_id"))
+        F.when(malformed, F.lit("malformed_line"))
+        .when(F.col("id").isNull(), F.lit("missing_id"))
         .when(F.length("id") > MAX_ID_LENGTH, F.lit("id_too_long"))
         .when(F.col("sector_id").isNull(), F.lit("unknown_sector"))
         .when(F.col("rate").isNull(), F.lit("no_tariff"))

@@ -52,16 +52,20 @@ def test_running_sum_over_whole_table(spark):
     assert all(r["seq"] == r["id"] + 1 for r in out)
 
 
-def test_window_and_range_paths_agree(spark, data_root):
-    readings = Tables(spark, f"{data_root}/sf0.001").readings().select("file_name", "line_no", "consumption")
-    small = running_totals(readings, ["line_no"], within="file_name", count_as="n", sums={"c": "consumption"})
-    large = running_totals(readings, ["line_no"], within="file_name", count_as="n", sums={"c": "consumption"},
-                           max_rows_per_task=100)
-    a = small.select("file_name", "line_no", "n").exceptAll(large.select("file_name", "line_no", "n"))
-    assert a.count() == 0
-    by_key = {(r["file_name"], r["line_no"], r["n"]): r["c"] for r in small.collect()}
-    for r in large.collect():
-        assert by_key[(r["file_name"], r["line_no"], r["n"])] == pytest.approx(r["c"], rel=1e-12)
+def test_rows_without_a_group_are_numbered_as_one_group(spark):
+    df = spark.range(0, 100).withColumn("g", F.lit(None).cast("string"))
+    out = running_totals(df, ["id"], within="g", count_as="n", num_partitions=4)
+    assert sorted((r["id"], r["n"]) for r in out.collect()) == [(i, i + 1) for i in range(100)]
+
+
+def test_sums_of_doubles_match_a_window(spark, data_root):
+    readings = Tables(spark, f"{data_root}/sf0.001").readings().select("file_name", "line_no", "consumption").distinct()
+    out = running_totals(readings, ["line_no"], within="file_name", sums={"c": "consumption"}, num_partitions=7)
+    window = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    want = readings.withColumn("c", F.sum(F.coalesce("consumption", F.lit(0))).over(window))
+    by_line = {(r["file_name"], r["line_no"]): r["c"] for r in want.collect()}
+    got = {(r["file_name"], r["line_no"]): r["c"] for r in out.collect()}
+    assert got == pytest.approx(by_line, rel=1e-12)
 
 
 def test_running_totals_continue_from_carried_figures(spark):

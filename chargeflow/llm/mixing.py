@@ -24,7 +24,7 @@ ship_by_value(__name__)
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-GROUP_DOCUMENTS = 20_000  # documents that meet in one group of the first level
+GROUP_DOCUMENTS = 2_000  # documents that meet in one group of the first level
 FAN_IN = 1_000  # groups whose residuals meet in one group of the next level
 DECIDED = "doc_id {id}, source_rank long, bucket long, size long, copies long, fraction double"
 

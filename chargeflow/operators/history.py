@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.functions.charges import utc_year
-from chargeflow.operators.quality import MAX_ID_LENGTH, id_counts, stored
+from chargeflow.operators.quality import MAX_ID_LENGTH, id_counts, row_reason, stored
 
 READING_COLUMNS = ["id", "year", "sector", "stratum", "consumption", "file_name", "line_no", "loaded_at"]
 LATE_YEARS = 2
@@ -104,3 +104,29 @@ def file_quality(encoded_with_rate: DataFrame) -> DataFrame:
         n(amount <= 0).alias("n_nonpositive"),
         n(F.col("_repeated").isNotNull()).alias("n_repeated_id"),
     )
+
+
+VERSION_VALUES = ["year", "sector_id", "stratum", "consumption", "rate", "charge"]
+
+
+def charge_versions(rated: DataFrame) -> DataFrame:
+    """Every version of each id's rated values with the period it was valid.
+
+    Only rows that could be loaded count, and of those arriving at one instant the last
+    by file and line. A row with the values of the row before it starts no version.
+    The windows see one row per id and arrival, so an id sent many times in one delivery
+    is already combined within the tasks that read it.
+    """
+    last = F.max_by(F.struct(*VERSION_VALUES), F.struct("file_name", "line_no"))
+    arrivals = rated.where(row_reason(rated).isNull()).groupBy("id", "loaded_at").agg(last.alias("_values"))
+    in_order = Window.partitionBy("id").orderBy("loaded_at")
+    started = arrivals.withColumn("_before", F.lag("_values").over(in_order)).where(
+        ~F.col("_values").eqNullSafe(F.col("_before"))
+    )
+    return started.select(
+        "id",
+        F.row_number().over(in_order).alias("version_no"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
+        *[F.col("_values." + c).alias(c) for c in VERSION_VALUES],
+    )

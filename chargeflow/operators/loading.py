@@ -27,9 +27,12 @@ from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 LOAD_ID = "load_id"
 ID_BUCKET = "id_bucket"
+# The load that holds what a withdrawal kept; loads and increments are numbered.
+KEPT = "kept"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
 QUARANTINE_SCHEMA = "file_name string, line_no long, id string, reason string"
 LEDGER_SCHEMA = "file_name string"
+PROGRESS_SCHEMA = "file_name string, loaded_at timestamp, n_rows long, sum_charge decimal(38,2)"
 
 
 def arrival_key() -> F.Column:
@@ -135,13 +138,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | str,
     """The rows of all loads at `path`, or of all but one; None if there is no table."""
     if not _exists(spark, path):
         return None
-    df = _with_layout(spark, path, schema)
+    df = read_loads(spark, path, schema)
     if exclude_load is not None:
         df = df.where(F.col(LOAD_ID) != exclude_load)
     return df.drop(LOAD_ID, ID_BUCKET)
 
 
-def _with_layout(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_loads(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of all loads at `path`, with their load and id bucket."""
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = [T.StructField(LOAD_ID, T.StringType()), T.StructField(ID_BUCKET, T.IntegerType())]
     return spark.read.schema(T.StructType([*declared.fields, *layout])).parquet(path)
@@ -184,7 +188,7 @@ def next_load_id(spark: SparkSession, store: FactStore) -> int:
     """One more than the highest load recorded in the ledger, 1 for the first."""
     if not _exists(spark, store.ledger):
         return 1
-    row = _with_layout(spark, store.ledger, LEDGER_SCHEMA).agg(F.max(F.col(LOAD_ID).cast("int")).alias("m")).collect()[0]
+    row = read_loads(spark, store.ledger, LEDGER_SCHEMA).agg(F.max(F.col(LOAD_ID).try_cast("int")).alias("m")).collect()[0]
     return (row["m"] or 0) + 1
 
 
@@ -197,7 +201,7 @@ def loaded_ids(spark: SparkSession, store: FactStore, exclude_load: str | None =
     """
     if not _exists(spark, store.facts):
         return None
-    df = _with_layout(spark, store.facts, "id string")
+    df = read_loads(spark, store.facts, "id string")
     if exclude_load is not None:
         df = df.where(F.col(LOAD_ID) != F.lit(exclude_load))
     if for_ids is not None:
@@ -228,6 +232,38 @@ def load_new_files(spark: SparkSession, rated: DataFrame, store: FactStore) -> i
     return load_id
 
 
+def withdraw_file(rated: DataFrame, store: FactStore, file_name: str, into: FactStore) -> None:
+    """Write to `into` what `store` would hold had `file_name` never been delivered.
+
+    `rated` holds the readings that were loaded, in order of arrival. An id whose fact came
+    from the file gets its earliest valid reading from another file, or disappears; all
+    other facts are copied as they are. `store` is left alone, so a withdrawal stopped
+    halfway leaves a complete fact table, and withdrawing the file again changes nothing.
+    """
+    spark = rated.sparkSession
+    rows = with_row_ref(rated)
+    first = F.min(F.struct("loaded_at", "file_name"))
+    owned = stored(
+        rows.where(row_reason(rows).isNull()).groupBy(F.col("id").alias("_owned")).agg(first.alias("_first"))
+        .where(F.col("_first.file_name") == file_name).select("_owned")
+    )
+    is_owned = F.col("id") == F.col("_owned")
+    others = rows.where(F.col("file_name") != file_name).join(owned, is_owned, "left_semi")
+    again = stored(classify(others).select(*dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS])))
+
+    facts = read_partitioned(spark, store.facts, FACT_SCHEMA).join(owned, is_owned, "left_anti")
+    write_partition(facts.unionByName(accepted_facts(again)), into.facts, KEPT, into.buckets)
+    rejected = read_partitioned(spark, store.quarantine, QUARANTINE_SCHEMA).where(F.col("file_name") != file_name)
+    rejected = rejected.join(owned, is_owned, "left_anti")
+    write_partition(rejected.unionByName(rejected_rows(again)), into.quarantine, KEPT)
+    for source, target, schema in (
+        (store.progress, into.progress, PROGRESS_SCHEMA), (store.ledger, into.ledger, LEDGER_SCHEMA),
+    ):
+        noted = read_partitioned(spark, source, schema)
+        if noted is not None:
+            write_partition(noted.where(F.col("file_name") != file_name), target, KEPT)
+
+
 def merge_latest(target: DataFrame, winners: DataFrame) -> DataFrame:
     """The target with each winner's row replacing or adding the row of its id."""
     kept = target.join(winners.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
@@ -255,7 +291,7 @@ def write_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A fact table at `path`, bucketed or not, as the seven fact columns."""
-    return _with_layout(spark, path, STORED_SCHEMA).drop(LOAD_ID, ID_BUCKET)
+    return read_loads(spark, path, STORED_SCHEMA).drop(LOAD_ID, ID_BUCKET)
 
 
 def _bucket_count(spark: SparkSession, path: str) -> int | None:
@@ -292,13 +328,13 @@ def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFr
         return spark.read.parquet(target)
     new = as_stored(winners.select(*FACT_COLUMNS)).withColumn(ID_BUCKET, id_bucket(buckets))
     touched = new.select(F.col(ID_BUCKET).alias("_touched")).distinct()
-    current = _with_layout(spark, target, STORED_SCHEMA).drop(LOAD_ID)
+    current = read_loads(spark, target, STORED_SCHEMA).drop(LOAD_ID)
     in_touched = current.join(F.broadcast(touched), F.col(ID_BUCKET) == F.col("_touched"), "left_semi")
     kept = in_touched.join(new.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
     merged = kept.select(*FACT_COLUMNS, ID_BUCKET).unionByName(new)
     merged.hint("rebalance", ID_BUCKET).write.partitionBy(ID_BUCKET).parquet(staging)
     (
-        _with_layout(spark, staging, STORED_SCHEMA).drop(LOAD_ID).write.mode("overwrite")
+        read_loads(spark, staging, STORED_SCHEMA).drop(LOAD_ID).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(target)
     )
     return read_facts(spark, target)

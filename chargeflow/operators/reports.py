@@ -173,3 +173,21 @@ def sector_totals(facts: DataFrame) -> DataFrame:
         F.min("charge").cast("double").alias("min_charge"),
         F.max("charge").cast("double").alias("max_charge"),
     )
+
+
+def rule_change(rated_twice: DataFrame) -> DataFrame:
+    """Per sector and year, the charges under current and proposed rules and how many
+    facts pay more or less. Takes current_charge and proposed_charge per fact, null where
+    a rule set gives none; such a fact adds nothing to that side's sum."""
+    current, proposed = F.col("current_charge"), F.col("proposed_charge")
+    total = lambda charge: F.coalesce(F.sum(charge), F.lit(0)).cast("decimal(38,2)")
+    return rated_twice.groupBy("sector_id", "year").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count(current).alias("n_current"),
+        F.count(proposed).alias("n_proposed"),
+        total(current).alias("current_charge"),
+        total(proposed).alias("proposed_charge"),
+        (total(proposed) - total(current)).cast("decimal(38,2)").alias("change"),
+        F.count_if(proposed > current).alias("n_raised"),
+        F.count_if(proposed < current).alias("n_lowered"),
+    )

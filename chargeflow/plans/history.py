@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow.operators import history
 from chargeflow.operators.lookups import encode_sector, join_tariff
+from chargeflow.operators.rating import rate_readings
 from chargeflow.sources.tables import Tables
 
 
@@ -41,3 +42,9 @@ def file_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rules = t.rules(()).one_per_key()
     return history.file_quality(join_tariff(encode_sector(t.readings(), rules), rules))
+
+
+def charge_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each reading's charge, numbered, with the time it was valid."""
+    t = Tables(spark, root)
+    return history.charge_versions(rate_readings(t.readings(), t.rules()))

@@ -95,3 +95,16 @@ def reconcile_facts_with_readings(spark: SparkSession, root: str) -> DataFrame:
         "id", "old_charge", "new_charge", diff.alias("diff"),
         F.when(F.abs(diff) < 0.005, "same").otherwise("changed").alias("status"),
     )
+
+
+BULK_BACKFILL = "backfill/historico_lecturas_2017_2022.csv"
+
+
+def withdraw_file(spark: SparkSession, root: str, file_name: str = BULK_BACKFILL) -> DataFrame:
+    """The fact table after a full load from which one file is then withdrawn."""
+    t = Tables(spark, root)
+    rated = rating.rate_readings(t.readings(with_ref=True), t.rules())
+    loaded, kept = FactStore(work_dir(spark, "load")), FactStore(work_dir(spark, "withdrawal"))
+    loading.write_load(loading.classify(rated), loaded)
+    loading.withdraw_file(rated, loaded, file_name, kept)
+    return loading.read_partitioned(spark, kept.facts, loading.FACT_SCHEMA)

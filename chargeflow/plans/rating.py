@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.money import parse_money_lenient, parse_percent_lenient
 from chargeflow.functions.text import sector_key, strip_blanks
-from chargeflow.operators import rating
+from chargeflow.operators import rating, reports
 from chargeflow.operators.lookups import encode_sector as _encode_sector
 from chargeflow.operators.lookups import join_cap as _join_cap
 from chargeflow.operators.lookups import join_floor as _join_floor
 from chargeflow.operators.lookups import join_tariff as _join_tariff
 from chargeflow.sources import rules as rule_tables
 from chargeflow.sources.rules import rule_rows, typed_caps, typed_floors, typed_sectors, typed_tariffs
-from chargeflow.sources.tables import Tables
+from chargeflow.sources.tables import PROPOSED, Tables
 
 
 def rated(spark: SparkSession, root: str) -> DataFrame:
@@ -171,14 +171,15 @@ def semantics_diff(spark: SparkSession, root: str) -> DataFrame:
 def rerate_loaded_facts(spark: SparkSession, root: str) -> DataFrame:
     """The loaded facts re-rated under the current rules, next to the stored charge."""
     t = Tables(spark, root)
-    rules = t.rules()
-    facts = t.facts()
-    names = rules.lookup("sectors", rules.sectors.select(F.col("sector_id").alias("_sid"), F.col("sector_name").alias("sector")))
-    as_readings = facts.join(names, F.col("sector_id") == F.col("_sid"), "left").select(
-        "id", "year", "sector", "stratum", "consumption", F.col("charge").alias("old_charge")
-    )
-    out = rating.rate_readings(as_readings, rules)
-    return out.select(
-        "id", F.col("old_charge").cast("double").alias("old_charge"),
-        F.col("rate").alias("new_rate"), F.col("charge").alias("new_charge"),
-    )
+    out = rating.rerate_facts(t.facts(), t.rules(), "new_charge", "new_rate")
+    return out.select("id", F.col("charge").cast("double").alias("old_charge"), "new_rate", "new_charge")
+
+
+def rerate_by_rule_change(spark: SparkSession, root: str) -> DataFrame:
+    """What the proposed rules would change in the bills of the loaded facts, per sector
+    and year; refuses repeated keys and malformed values in either rule set."""
+    t = Tables(spark, root)
+    current, proposed = t.rules(), t.rules(prefix=PROPOSED)
+    facts = t.facts().select("sector_id", "year", "stratum", "consumption")
+    both = rating.rerate_facts(rating.rerate_facts(facts, current, "current_charge"), proposed, "proposed_charge")
+    return reports.rule_change(both)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from chargeflow.operators import loading, reports
+from chargeflow.operators import loading, outliers, reports
 from chargeflow.operators.lookups import encode_sector, join_tariff
 from chargeflow.plans.loads import load_with_quarantine, upsert_facts
 from chargeflow.plans.quality import classified
@@ -81,3 +81,9 @@ def query_report(spark: SparkSession, root: str) -> DataFrame:
 def facts_summary_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per-sector totals of the fact table after merging the readings."""
     return reports.sector_totals(upsert_facts(spark, root))
+
+
+def abnormal_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far above their sector's median, to look at before they are billed."""
+    t = Tables(spark, root)
+    return outliers.abnormal_consumption(t.readings(), t.rules(("sectors",)))

@@ -13,6 +13,8 @@ TARIFF_RULES = "tariff_rules"
 CAP_RULES = "cap_rules"
 FLOOR_RULES = "floor_rules"
 SECTORS = "sectors"
+# Before the names of the three rule tables: a rule set that is not yet in force.
+PROPOSED = "proposed_"
 
 ROW_REF = "row_ref"
 
@@ -73,8 +75,8 @@ class Tables:
     def sectors(self) -> DataFrame:
         return self.table(SECTORS)
 
-    def rule_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self.table(TARIFF_RULES), self.table(CAP_RULES), self.table(FLOOR_RULES)
+    def rule_tables(self, prefix: str = "") -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.table(prefix + TARIFF_RULES), self.table(prefix + CAP_RULES), self.table(prefix + FLOOR_RULES)
 
     def stamps(self, names: tuple[str, ...]) -> tuple:
         """Modification time and size of every file of the named tables."""
@@ -89,26 +91,27 @@ class Tables:
                 out.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
         return tuple(sorted(out))
 
-    def _memo(self, mode: str, build) -> RuleSet:
-        names = (TARIFF_RULES, CAP_RULES, FLOOR_RULES, SECTORS)
+    def _memo(self, mode: str, build, prefix: str = "") -> RuleSet:
+        names = (*(prefix + name for name in (TARIFF_RULES, CAP_RULES, FLOOR_RULES)), SECTORS)
         key = (self.spark.sparkContext.applicationId, self.root, mode, self.stamps(names))
         if key not in _RULE_SETS:
             _RULE_SETS[key] = build()
         return _RULE_SETS[key]
 
-    def rules(self, checked: tuple[str, ...] = ALL_KINDS) -> RuleSet:
+    def rules(self, checked: tuple[str, ...] = ALL_KINDS, prefix: str = "") -> RuleSet:
         """Validated, typed rules; raises RuleError on repeated keys or bad values
         in the tables named by `checked` (tariffs, caps, floors, sectors).
+        With prefix=PROPOSED, the rules that are not yet in force.
 
         A rule set is validated once per application while its files are unchanged.
         """
         checked = tuple(sorted(checked))
 
         def build():
-            tariffs, caps, floors = self.rule_tables()
+            tariffs, caps, floors = self.rule_tables(prefix)
             return load_rules(tariffs, caps, floors, self.sectors(), checked=checked)
 
-        return self._memo("exact:" + ",".join(checked), build)
+        return self._memo("exact:" + ",".join(checked), build, prefix)
 
     def compat_rules(self) -> RuleSet:
         """Rules as the original job read them: single precision, unchecked."""

@@ -27,14 +27,16 @@ PATTERNS = {
 }
 # What a text must hold for the pattern to be worth trying.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{14}", "phone": r"\+[0-9]"}
+CUE = r"(?<![\p{L}\p{N}])((?:\p{L}{1,30}+\x20?[:=#]\x20?|\p{L}{1,30}+\x20\p{L}{1,30}+[:=#]?\x20))"
+CUE_REACH = 64  # the longest cue and the character before it
 # A cue, then an identifier: four digits or more among letters, digits and joining marks.
-CANDIDATE = (r"(?<![\p{L}\p{N}])((?:\p{L}{1,30}+\x20?[:=#]\x20?|\p{L}{1,30}+\x20\p{L}{1,30}+[:=#]?\x20))"
-             r"(?=[\w.@+-]{0,60}[0-9])([A-Za-z0-9+][\w.@+-]{2,80}[A-Za-z0-9])(?![\w@])")
+CANDIDATE = CUE + r"(?=[\w.@+-]{0,60}[0-9])([A-Za-z0-9+][\w.@+-]{2,80}[A-Za-z0-9])(?![\w@])"
 DISCOVERED = "other"
 TURNS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 SPANS = "array<struct<start:int,end:int,value:string>>"
+IN_CONTEXT = "array<struct<start:int,end:int,cue:string,value:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -82,7 +84,18 @@ def _candidates(text: Column) -> Column:
 
     several = lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")) >= 4
     found = F.filter(F.transform(matches(text, CANDIDATE), parts), several)
-    return F.when(F.rlike(text, F.lit(r"[0-9][\w.@+-]{0,20}[0-9]")), found)
+    return F.when(F.rlike(text, F.lit(r"[0-9][\w.@+-]{0,20}[0-9]")), found).otherwise(F.array().cast(IN_CONTEXT))
+
+
+def _seeds(text: Column, base: Column) -> Column:
+    """Sure finds behind a cue as (start, end, cue, value); of those with one start, the longest."""
+    def with_cue(span: Column) -> Column:
+        reach = F.least(span["start"], F.lit(CUE_REACH))
+        cue = F.lower(F.regexp_extract(F.substring(text, span["start"] - reach + 1, reach), CUE + r"\z", 1))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), cue.alias("cue"), span["value"].alias("value"))
+
+    longest = F.filter(base, lambda s: ~F.exists(base, lambda o: (o["start"] == s["start"]) & (o["end"] > s["end"])))
+    return F.filter(F.transform(longest, with_cue), lambda s: s["cue"] != "")
 
 
 def score_cues(edges: DataFrame, folder: str, turns: int = TURNS) -> DataFrame:
@@ -111,12 +124,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = work_dir(spark, "personal-data")
     text = F.coalesce("text", F.lit(""))
-    documents.select("doc_id", F.xxhash64(text).alias("text_hash"), *[base_spans(text, k).alias(k) for k in PATTERNS],
-                     _candidates(text).alias("candidates")).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
     base = F.flatten(F.array(*PATTERNS))
-    in_context = found.where(F.size("candidates") > 0).dropDuplicates(["doc_id", "text_hash"]).select(
-        "doc_id", "text_hash", base.alias("base"), F.explode("candidates").alias("c")).select("doc_id", "text_hash", "c.*", F.exists(
+    documents.select("doc_id", text.alias("text"), *[base_spans(text, k).alias(k) for k in PATTERNS]).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), *PATTERNS, _seeds(F.col("text"), base).alias("seeds"),
+        _candidates(F.col("text")).alias("candidates")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    # A candidate that starts where a seed does is that seed, or the first part of it.
+    others = F.filter("candidates", lambda c: ~F.exists("seeds", lambda s: s["start"] == c["start"]))
+    in_context = found.where((F.size("seeds") > 0) | (F.size("candidates") > 0)).dropDuplicates(["doc_id", "text_hash"]).select(
+        "doc_id", "text_hash", base.alias("base"), F.explode(F.concat("seeds", others)).alias("c")).select("doc_id", "text_hash", "c.*", F.exists(
             "base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start"))).alias("seed"))
     cues = score_cues(in_context, folder).where((F.col("score") >= LEAST_SCORE) & (F.col("n_seeds") >= LEAST_SEEDS))
     discovered = in_context.where("NOT seed").join(cues.select("cue"), "cue").groupBy(

@@ -55,6 +55,20 @@ def test_a_cue_learned_from_seeds_finds_unknown_identifiers(spark):
     assert not found[10] and not any(found[i] for i in range(9))
 
 
+def test_every_kind_of_sure_find_teaches_its_cue(spark):
+    # Made-up addresses and numbers, none of them with four digits in one unbroken value but the cards.
+    known = {"email: ": ["ann@mail.example", "bo@mail.example", "cy@mail.example"],
+             "phone: ": ["+1 (386) 555-8773", "+1 (386) 555-8774", "+1 (386) 555-8775"],
+             "host: ": ["10.0.0.1", "10.0.0.2", "10.0.0.3"],
+             "card: ": ["4111 1111 1111 1111", "5500 0000 0000 0004", "6011 0000 0000 0004"]}
+    texts = [f"({cue}{value})" for cue, values in known.items() for value in values]
+    unknown = [f"({cue}desk_7741)" for cue in known] + ["(part: x_9921)"]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts + unknown)], SCHEMA)
+    found = {r.doc_id: [s.value for s in r.other] for r in find_personal_data(rows).collect()}
+    assert [found[i] for i in range(len(texts), len(found))] == [["desk_7741"]] * 4 + [[]]
+    assert not any(found[i] for i in range(len(texts)))
+
+
 def test_masking_keeps_rows_and_columns(spark):
     # Made-up address, twice in equal rows.
     rows = [(1, "é to a@b.example, 10.0.0.1.", "x"), (1, "é to a@b.example, 10.0.0.1.", "x"), (2, None, None), (3, "none", "y")]

@@ -26,7 +26,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 GROUP_DOCUMENTS = 2_000  # documents that meet in one group of the first level
 FAN_IN = 1_000  # groups whose residuals meet in one group of the next level
-DECIDED = "doc_id {id}, source_rank long, bucket long, size long, copies long, fraction double"
+DECIDED = "source_rank long, bucket long, size long, copies long, fraction double"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -83,15 +83,18 @@ def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
-def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
+                row_key: str | None = None) -> DataFrame:
     """How often each document enters the mix: doc_id, size, source_size, target, copies, taken.
 
     `documents` has doc_id, source and text. Sizes count words; a null or empty text has
     size 0 and is never taken. Null is a source like any other. Repeated rows are decided
-    one by one. The same rows give the same mix, however they are partitioned.
+    one by one. The same rows give the same mix, however they are partitioned. `row_key`
+    names a column that tells rows apart where doc_id does not; the result then has it too.
     """
     spark = documents.sparkSession
-    sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    keys = [row_key] if row_key else []
+    sized = documents.select("doc_id", *keys, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     folder = work_dir(spark, "mixing")
     sized.write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
@@ -101,9 +104,10 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     whole = F.floor(copies + 1e-12)
     groups = F.ceil(F.col("n_documents") / GROUP_DOCUMENTS)
     level = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "source_rank", F.pmod(F.xxhash64("doc_id"), groups).alias("bucket"), "size",
+        "doc_id", *keys, "source_rank", F.pmod(F.xxhash64("doc_id"), groups).alias("bucket"), "size",
         whole.alias("copies"), F.greatest(copies - whole, F.lit(0.0)).alias("fraction"))
-    schema = DECIDED.format(id=dict(documents.dtypes)["doc_id"])
+    types = dict(documents.dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in ["doc_id", *keys]] + [DECIDED])
     most_documents = targets.agg(F.max("n_documents")).first()[0] or 0
     groups_left, n, decided = math.ceil(most_documents / GROUP_DOCUMENTS), 0, None
     while True:
@@ -121,7 +125,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
         groups_left, n = math.ceil(groups_left / FAN_IN), n + 1
     taken = F.when(F.col("size") > 0, F.col("copies") + F.round("fraction").cast("long")).otherwise(0)
     return decided.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, "source_rank").select(
-        "doc_id", "size", "source_size", "target", taken.alias("copies"), (taken * F.col("size")).alias("taken"))
+        "doc_id", *keys, "size", "source_size", "target", taken.alias("copies"), (taken * F.col("size")).alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

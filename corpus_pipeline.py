@@ -25,12 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest doc_id.
+    """Of each group of near duplicates, the document with the smallest doc_id, once.
 
     Documents without an id belong to no group and stay.
     """
     others = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +47,18 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, numbered by `copy` from 1."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copy")
+    """Documents as often as the mix takes them, numbered by `copy` from 1.
+
+    Ids may be missing or repeated, so rows are numbered, and stored with their numbers, to
+    give each its own copies. Without an id, the text's hash stands in for it in the mix.
+    """
+    folder = work_dir(spark, "mixed-rows")
+    docs.withColumn("mix_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    named = rows.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "mix_row", "source", "text")
+    taken = mix_sources(named, row_key="mix_row").where("copies > 0").select(
+        "mix_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(taken, "mix_row").select(*docs.columns, "copy")
 
 
 STAGES = [

@@ -78,7 +78,8 @@ def search_codes(codes: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> Dat
     """The k codes nearest to each query: query_id, rank, vec_id, distance.
 
     `codes` has vec_id (long) and code (binary, equally long). A row is no neighbour of its
-    own id. Equal distances go by vec_id. Null codes neither ask nor answer; with fewer than
+    own id. Equal distances go by vec_id. Repeated rows count once; an id with several codes
+    answers with each, and asks with all, the nearest one counting. Null codes neither ask nor answer; with fewer than
     k other rows, all are returned. An empty table gives an empty result.
 
     Blocks of queries meet blocks of codes. Each pair of blocks gives k rows a query, and
@@ -86,7 +87,7 @@ def search_codes(codes: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> Dat
     """
     spark = codes.sparkSession
     folder = work_dir(spark, "hamming-search")
-    codes.where("vec_id IS NOT NULL AND code IS NOT NULL").select("vec_id", "code").write.parquet(f"{folder}/codes")
+    codes.where("vec_id IS NOT NULL AND code IS NOT NULL").select("vec_id", "code").distinct().write.parquet(f"{folder}/codes")
     stored = spark.read.parquet(f"{folder}/codes")
     queries = stored.where(is_query)
     n_blocks = max(1, math.ceil(stored.count() / BLOCK_CODES))
@@ -103,11 +104,12 @@ def search_codes(codes: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> Dat
                 found = []
                 for own, query in zip(query_ids, np.frombuffer(query_codes, dtype=np.uint8).reshape(len(query_ids), -1)):
                     places, distances = tables.nearest(query, ids, own, k)
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": ids[places], "distance": distances}))
+                    found.append(pd.DataFrame({"query_id": own, "vec_id": ids[places], "place": places, "distance": distances}))
                 yield pd.concat(found)
 
     pairs = asking.join(index, "block").select("ids", "codes", "query_ids", "query_codes").repartition(n_blocks * n_queries)
-    near = pairs.mapInPandas(search, "query_id long, vec_id long, distance int").distinct()
+    near = pairs.mapInPandas(search, "query_id long, vec_id long, place long, distance int").groupBy(
+        "query_id", "vec_id", "place").agg(F.min("distance").alias("distance"))
     best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.distance")

@@ -32,6 +32,13 @@ def test_search_equals_brute_force(spark):
     assert found == {q: sorted((far(codes[q], c), i) for i, c in codes.items() if i != q)[:7] for q in range(0, 300, 20)}
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    code = lambda n: bytes([0, (1 << n) - 1])
+    rows = [(0, code(0))] + [(1, code(1))] * 10 + [(2, code(2)), (2, bytes([3, 0])), (3, code(3)), (4, code(4))]
+    found = hamming_search.search_codes(spark.createDataFrame(rows, "vec_id long, code binary"), F.col("vec_id") == 0, k=4)
+    assert [(r.vec_id, r.distance) for r in found.orderBy("rank").collect()] == [(1, 1), (2, 2), (2, 2), (3, 3)]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]), "w " * rng.randrange(0, 60), "x") for i in range(3000)]

@@ -65,12 +65,8 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> list[t
             length = max(length // 2, least)
 
 
-def _as_long(hashes: np.ndarray) -> list[int]:
-    return np.unique(hashes).view(np.int64).tolist()
-
-
 def _hashed(rows: DataFrame, key: str, bits: bytes | None) -> DataFrame:
-    """Word hashes and distinct seeds per row; with `bits`, only rows with a marked seed."""
+    """Word hashes, distinct seeds and how often each occurs, per row; with `bits`, only rows with a marked seed."""
     def hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -82,13 +78,14 @@ def _hashed(rows: DataFrame, key: str, bits: bytes | None) -> DataFrame:
                 if bits is not None:
                     seeds = seeds[marked(bits, seeds)]
                 if len(seeds):
-                    out.append((name, words.tobytes(), _as_long(seeds)))
-            yield pd.DataFrame(out, columns=["key", "words", "seeds"])
+                    seeds, times = np.unique(seeds, return_counts=True)
+                    out.append((name, words.tobytes(), seeds.view(np.int64).tolist(), times.tolist()))
+            yield pd.DataFrame(out, columns=["key", "words", "seeds", "times"])
 
     kind = dict(rows.dtypes)[key]
     hashed = rows.select(F.col(key).cast("string").alias("key"), "text").mapInPandas(
-        hash_rows, "key string, words binary, seeds array<long>")
-    return hashed.select(F.col("key").cast(kind).alias(key), "words", "seeds")
+        hash_rows, "key string, words binary, seeds array<long>, times array<long>")
+    return hashed.select(F.col("key").cast(kind).alias(key), "words", "seeds", "times")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: float = LEAST_COVERAGE) -> DataFrame:
@@ -105,13 +102,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     _hashed(benchmark, "item_id", None).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     known = bit_map(items.select(F.explode("seeds").alias("seed")), F.col("seed"))
-    _hashed(documents, "doc_id", known).write.parquet(f"{folder}/documents")
+    _hashed(documents, "doc_id", known).drop("times").write.parquet(f"{folder}/documents")
     hits = spark.read.parquet(f"{folder}/documents")
     seeds = hits.select("doc_id", F.explode("seeds").alias("seed"))
-    item_seeds = items.select("item_id", (F.octet_length("words") / 8).alias("n_words"), F.explode("seeds").alias("seed"))
-    # c shared seeds cover at most c * LEAST_WORDS words of the item.
+    item_seeds = items.select("item_id", (F.octet_length("words") / 8).alias("n_words"), F.explode(F.arrays_zip("seeds", "times")).alias("s")).select(
+        "item_id", "n_words", F.col("s.seeds").alias("seed"), "s.times")
+    # Shared seeds that occur c times in the item cover at most c * LEAST_WORDS of its words.
     pairs = seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id", "n_words").agg(
-        F.count("*").alias("shared")).where(F.col("shared") * LEAST_WORDS >= F.col("n_words") * coverage)
+        F.sum("times").alias("shared")).where(F.col("shared") * LEAST_WORDS >= F.col("n_words") * coverage)
     texts = pairs.select("doc_id", "item_id").join(hits.select("doc_id", F.col("words").alias("text")), "doc_id").join(
         items.select("item_id", F.col("words").alias("item")), "item_id")
 

@@ -21,6 +21,13 @@ def test_reordered_benchmark_items_are_found(spark):
     assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_an_item_that_repeats_itself_is_found(spark):
+    item = "again " * 12
+    docs = spark.createDataFrame([(1, f"so {item} it goes"), (2, "again " * 6)], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(1, 7, 1.0)]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(2)
     codes = {i: rng.choice([rng.randbytes(4), b"\0\0\0\0", b"\0\1\0\0"]) for i in range(300)}

@@ -137,16 +137,16 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
 
 def _across_components(shared: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a run, lie in different components and may be alike."""
-    placed = shared.join(components, "id", "left").select("run", "id", F.coalesce("component", "id").alias("component"))
+    placed = shared.join(components, "id", "left").select("run", "id", "row", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("run").agg(
         F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n_rows"),
-        F.bit_xor(F.xxhash64("id")).alias("members")).where("first < last")
+        F.bit_xor(F.xxhash64("row")).alias("members")).where("first < last")
     # The runs of one passage mostly have the same members; one of them is enough.
     mixed = mixed.groupBy("first", "last", "n_rows", "members").agg(F.min("run").alias("run"))
     blocks = F.ceil(F.col("n_rows") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    met = placed.join(mixed.select("run", "n_rows"), "run").select("run", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    rows = met.join(classes.select("id", "n", "counts"), "id").select(
+    met = placed.join(mixed.select("run", "n_rows"), "run").select("run", "id", "row", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rows = met.join(classes.select("row", "n", "counts"), "row").select(
         F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "id", "component", "n", "counts")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,14 +185,15 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     spark = documents.sparkSession
     folder = work_dir(spark, "near-duplicates")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id IS NOT NULL")
-    _signatures(texts, _common_runs(texts), percent).write.parquet(f"{folder}/signatures")
+    _signatures(texts, _common_runs(texts), percent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")).write.parquet(f"{folder}/digests")
+    signed.where("n > 0").groupBy("digest").agg(
+        F.min("id").alias("first"), F.min_by("row", "id").alias("row")).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
-    signed.join(digests.select(F.col("first").alias("id"), F.col("digest").alias("own")), "id").where("digest = own").select(
-        "id", "n", "counts", "rare").write.parquet(f"{folder}/classes")
+    # One row per class, however often its text is repeated; an id with several texts can have several.
+    signed.join(digests.select("row"), "row").select("id", "row", "n", "counts", "rare").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    runs = classes.select("id", F.explode("rare").alias("run"))
+    runs = classes.select("id", "row", F.explode("rare").alias("run"))
     runs.groupBy("run").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("run", "leader").write.parquet(f"{folder}/leaders")
     leaders = spark.read.parquet(f"{folder}/leaders")
     may_be_shared = bit_map(leaders, F.col("run"))
@@ -200,10 +201,10 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [rare[marked(may_be_shared, rare.view(np.uint64))] for rare in batch["rare"]]
-            yield pd.DataFrame({"id": batch["id"], "rare": kept})
+            yield pd.DataFrame({"id": batch["id"], "row": batch["row"], "rare": kept})
 
-    likely = classes.select("id", "rare").mapInPandas(keep_shared, "id long, rare array<long>")
-    likely.select("id", F.explode("rare").alias("run")).join(leaders, "run").write.parquet(f"{folder}/shared")
+    likely = classes.select("id", "row", "rare").mapInPandas(keep_shared, "id long, row long, rare array<long>")
+    likely.select("id", "row", F.explode("rare").alias("run")).join(leaders, "run").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     to_leader = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(to_leader, classes, texts, f"{folder}/leader", percent)
@@ -211,7 +212,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     crossing = _across_components(shared, components, classes, percent)
     links = links.unionByName(_verified(crossing, classes, texts, f"{folder}/crossing", percent))
     components = connected_components(links, f"{folder}/all")
-    members = signed.select("id", "n", "digest").join(digests, "digest", "left").select(
+    members = signed.select("id", "n", "digest").join(digests.select("digest", "first"), "digest", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("id"))
     found = members.join(components, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     without_id = documents.where("doc_id IS NULL").select(

@@ -55,3 +55,12 @@ def test_empty_table_and_missing_ids(spark):
     assert near_duplicate_components(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = near_duplicate_components(spark.createDataFrame([(None, "a", "x"), (3, "a", "x"), (3, "a", "x")], SCHEMA)).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in rows) == [(-1, None), (3, 3), (3, 3)]
+
+
+def test_rows_that_all_occur_twice_are_linked_like_single_ones(spark):
+    # Only 3 and 4 are alike. Their rare run is also in 1, and 1, 2 and 4 share another one.
+    texts = {1: "s c p i b i b a e w", 2: "i b a e w", 3: "z s c p i b a e", 4: "z s c p i b a e w",
+             11: "c p i b i", 12: "p i b i b", 13: "i b i b a", 14: "b i b a e"}
+    rows = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] * 2, SCHEMA).coalesce(1)
+    found = near_duplicate_components(rows).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == sorted([(i, 3 if i == 4 else i) for i in texts] * 2)

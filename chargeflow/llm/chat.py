@@ -3,7 +3,8 @@
 A turn is rendered as `<|im_start|>role`, a line end, the text, `<|im_end|>` and a
 line end. The reader accepts exactly that grammar: no `<|` inside a role or a text, no
 line end inside a role. Each turn is rendered as it is and read again; where the
-reader does not return the source, the turn is escaped and read again.
+reader does not return the source, the turn is escaped and read again; if even that does
+not return the source, the job fails.
 
 Escaping puts one more backslash between `<` and `|`, so `<|` becomes `<\\|` and
 `<\\|` becomes `<\\\\|`; the reader takes one away. The map is one to one, which makes
@@ -72,15 +73,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", "turn",
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    plain = _render(F.col("role"), F.col("text"))
-    recovered = read_conversation(plain)
-    identical = (F.size(recovered) == 1) & F.equal_null(
-        recovered[0], F.struct("role", "text"))
+
+    def returns_source(piece: Column) -> Column:
+        recovered = read_conversation(piece)
+        return (F.size(recovered) == 1) & F.equal_null(recovered[0], F.struct("role", "text"))
+
+    identical = returns_source(_render(F.col("role"), F.col("text")))
     written = source.select(
-        "*",
+        "*", identical.alias("identical"),
         F.when(identical, F.col("role")).otherwise(_escape_role(F.col("role"))).alias("role_out"),
         F.when(identical, F.col("text")).otherwise(escape(F.col("text"))).alias("text_out"),
-    ).withColumn("piece", _render(F.col("role_out"), F.col("text_out")))
+    ).withColumn("piece", _render(F.col("role_out"), F.col("text_out"))).withColumn(
+        "piece", F.when(F.col("identical") | returns_source(F.col("piece")), F.col("piece")).otherwise(
+            F.raise_error(F.lit("an escaped turn does not read back as its source"))))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     text_start = (F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0))

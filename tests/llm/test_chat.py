@@ -2,9 +2,11 @@
 
 import hashlib
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from chargeflow.llm import chat
 from chargeflow.llm.chat import conversation_digests, format_conversations, read_conversation
 
 SCHEMA = "conv_id long, turn int, role string, text string, formatted string"
@@ -44,6 +46,12 @@ def test_repeated_turns_nulls_and_empty_tables(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_an_escape_that_does_not_come_back_fails(spark, monkeypatch):
+    monkeypatch.setattr(chat, "escape", lambda text: text)
+    with pytest.raises(Exception, match="does not read back"):
+        outcome(spark, [(1, 0, "user", "made-up text with <| in it")])
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(st.tuples(st.text("<|\\>%0A\nim_end", max_size=6), st.text("<|\\>a\nim_endstar", max_size=25)),
                          min_size=1, max_size=3), min_size=1, max_size=40))

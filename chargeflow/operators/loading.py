@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.functions.bitmaps import is_set, text_bits, text_part
 from chargeflow.operators.quality import row_reason, stored
 from chargeflow.operators.rating import FACT_COLUMNS, FACT_TYPES, STORED_TYPES, as_stored
-from chargeflow.session import checkpoint_root, work_dir
+from chargeflow.session import checkpoint_root
+from chargeflow.sources import folders, versions
 from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 LOAD_ID = "load_id"
-ID_BUCKET = "id_bucket"
+ID_BUCKET = versions.BUCKET
 # The load that holds what a withdrawal kept; loads and increments are numbered.
 KEPT = "kept"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
@@ -101,6 +103,8 @@ class FactStore:
 
     root: str
     buckets: int = 64
+    # Rows of the filter of loaded ids; 2,048 ids to a row keep it sharp (functions/bitmaps.py).
+    id_parts: int = 4096
 
     @property
     def facts(self) -> str:
@@ -118,12 +122,9 @@ class FactStore:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    @property
+    def seen_ids(self) -> str:
+        return f"{self.root}/seen_ids"
 
 
 _TYPES = {
@@ -136,7 +137,7 @@ STORED_SCHEMA = T.StructType([T.StructField(c, _TYPES[STORED_TYPES[c]]) for c in
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | str, exclude_load: str | None = None) -> DataFrame | None:
     """The rows of all loads at `path`, or of all but one; None if there is no table."""
-    if not _exists(spark, path):
+    if not folders.exists(spark, path):
         return None
     df = read_loads(spark, path, schema)
     if exclude_load is not None:
@@ -159,59 +160,71 @@ def write_partition(df: DataFrame, path: str, load_id: str, buckets: int | None
     (out.partitionBy(ID_BUCKET) if buckets else out).parquet(f"{path}/{LOAD_ID}={load_id}")
 
 
-def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stored_types: bool = False) -> None:
+def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stored_types: bool = False) -> DataFrame:
     """Write one load's accepted rows and rejected rows into their partitions.
 
     The classification is checkpointed once, so both writes read it instead of
-    recomputing the rating and the duplicate resolution.
+    recomputing the rating and the duplicate resolution. Returns it, for further figures.
     """
     checkpoint_root(classified.sparkSession)
-    needed = dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS])
+    needed = dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS, "loaded_at"])
     staged = classified.select(*needed).checkpoint(eager=True)
     facts = accepted_facts(staged)
     if stored_types:
         facts = as_stored(facts)
     write_partition(facts, store.facts, load_id, store.buckets)
     write_partition(rejected_rows(staged), store.quarantine, load_id)
+    return staged
 
 
 def replace_facts(spark: SparkSession, classified: DataFrame, target: str) -> DataFrame:
-    """Replace the target's contents with this load's accepted rows; returns them."""
-    staged_root = work_dir(spark, "reload")
-    store = FactStore(staged_root)
-    write_load(classified, store)
-    read_partitioned(spark, store.facts, FACT_SCHEMA).write.mode("overwrite").parquet(target)
-    return spark.read.schema(FACT_SCHEMA).parquet(target)
+    """Replace the fact table at `target` by this load's accepted rows; returns them.
+
+    Readers see the old table until the new one is complete, also if the load fails.
+    """
+    create_bucketed_facts(accepted_facts(classified), target, stored_types=False)
+    return read_facts(spark, target)
 
 
 def next_load_id(spark: SparkSession, store: FactStore) -> int:
     """One more than the highest load recorded in the ledger, 1 for the first."""
-    if not _exists(spark, store.ledger):
+    if not folders.exists(spark, store.ledger):
         return 1
     row = read_loads(spark, store.ledger, LEDGER_SCHEMA).agg(F.max(F.col(LOAD_ID).try_cast("int")).alias("m")).collect()[0]
     return (row["m"] or 0) + 1
 
 
-def loaded_ids(spark: SparkSession, store: FactStore, exclude_load: str | None = None,
-               for_ids: DataFrame | None = None) -> DataFrame | None:
-    """Ids in the fact table, leaving out one load's own partition.
+def write_seen_ids(spark: SparkSession, store: FactStore, load_id: str) -> None:
+    """Note the ids that load `load_id` brought into the fact table in the filter of loaded ids."""
+    ids = read_loads(spark, store.facts, "id string").where(F.col(LOAD_ID) == load_id)
+    bits = ids.select(text_part(F.col("id"), store.id_parts).alias("part"), F.explode(text_bits(F.col("id"))).alias("bit"))
+    write_partition(bits.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")), store.seen_ids, load_id)
 
-    With for_ids, only the id buckets of those ids are read: their bucket numbers
-    (at most the bucket count) prune the table's folders.
+
+def loaded_ids(spark: SparkSession, store: FactStore, for_ids: DataFrame, exclude_load: str | None = None) -> DataFrame:
+    """Ids in the fact table that `for_ids` may hold too, leaving out one load.
+
+    The filter of loaded ids tells which loads may have brought an id, so only their
+    folders, for that id's bucket, are read: none at all for ids that are new. Loads that
+    the filter does not know are read whole.
     """
-    if not _exists(spark, store.facts):
-        return None
-    df = read_loads(spark, store.facts, "id string")
-    if exclude_load is not None:
-        df = df.where(F.col(LOAD_ID) != F.lit(exclude_load))
-    if for_ids is not None:
-        wanted = [
-            r["b"] for r in for_ids.where(F.col("id").isNotNull()).select(
-                F.pmod(F.xxhash64(F.col("id")), F.lit(store.buckets)).cast("int").alias("b")
-            ).distinct().collect()
-        ]
-        df = df.where(F.col(ID_BUCKET).isin(wanted))
-    return df.select("id")
+    loads, known = ([name for name in folders.names(spark, path) if name.startswith(LOAD_ID)
+                     and name != f"{LOAD_ID}={exclude_load}"] for path in (store.facts, store.seen_ids))
+    paths = {f"{store.facts}/{load}/{name}" for load in set(loads) - set(known)
+             for name in folders.names(spark, f"{store.facts}/{load}") if name.startswith(ID_BUCKET)}
+    if known:
+        seen = read_loads(spark, store.seen_ids, "part long, bits binary").where(~F.col(LOAD_ID).eqNullSafe(exclude_load)).drop(ID_BUCKET)
+        ids = for_ids.where("id IS NOT NULL").select("id").distinct()
+        asked = ids.select(text_part(F.col("id"), store.id_parts).alias("part"), text_bits(F.col("id")).alias("places"),
+                           id_bucket(store.buckets).alias(ID_BUCKET))
+        maybe = lambda: F.forall("places", lambda place: is_set(F.col("bits"), place))
+        # All loads at once first, so that a new id meets one row, not one of each load.
+        likely = asked.join(seen.groupBy("part").agg(F.bitmap_or_agg("bits").alias("bits")), "part").where(maybe()).drop("bits")
+        found = likely.join(seen, "part").where(maybe()).select(LOAD_ID, ID_BUCKET).distinct()
+        paths |= {f"{store.facts}/{LOAD_ID}={row[LOAD_ID]}/{ID_BUCKET}={row[ID_BUCKET]}" for row in found.collect()}
+    # A load's accepted rows need not fill the bucket that a false find names.
+    filled = [path for path in sorted(paths) if folders.exists(spark, path)]
+    return spark.read.schema("id string").parquet(*filled) if filled else spark.createDataFrame([], "id string")
 
 
 def load_new_files(spark: SparkSession, rated: DataFrame, store: FactStore) -> int:
@@ -224,9 +237,9 @@ def load_new_files(spark: SparkSession, rated: DataFrame, store: FactStore) -> i
     load_id = next_load_id(spark, store)
     ledger = read_partitioned(spark, store.ledger, LEDGER_SCHEMA)
     todo = rated if ledger is None else rated.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-    earlier = loaded_ids(spark, store, exclude_load=str(load_id))
-    classified = classify(todo, loaded_ids=earlier)
+    classified = classify(todo, loaded_ids=loaded_ids(spark, store, todo, exclude_load=str(load_id)))
     write_load(classified, store, str(load_id))
+    write_seen_ids(spark, store, str(load_id))
     files = todo.select("file_name").distinct()
     write_partition(files, store.ledger, str(load_id))
     return load_id
@@ -278,66 +291,51 @@ def id_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
-def write_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
-    """Write a fact table laid out in `buckets` folders by a hash of its id, so a
-    merge rewrites only the folders its ids fall in."""
-    # Rebalancing gathers small buckets in a task and gives a large one several tasks.
-    (
-        as_stored(facts).withColumn(ID_BUCKET, id_bucket(buckets))
-        .hint("rebalance", ID_BUCKET)
-        .write.mode("overwrite").partitionBy(ID_BUCKET).parquet(path)
-    )
+def create_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS, stored_types: bool = True) -> None:
+    """Write a fact table in buckets by a hash of its id, as the next version of the table at `path`."""
+    rows = (as_stored(facts) if stored_types else facts).select(*FACT_COLUMNS).withColumn(ID_BUCKET, id_bucket(buckets))
+    versions.publish(rows, path, buckets, versions.current(facts.sparkSession, path))
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """A fact table at `path`, bucketed or not, as the seven fact columns."""
-    return read_loads(spark, path, STORED_SCHEMA).drop(LOAD_ID, ID_BUCKET)
+    """The fact table at `path` in its latest version; a folder without versions is read as it is."""
+    version = versions.current(spark, path)
+    return version.read(spark) if version else spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
-def _bucket_count(spark: SparkSession, path: str) -> int | None:
-    """Number of id buckets of a bucketed table, recorded next to it."""
-    marker = f"{path}/_id_buckets"
-    if not _exists(spark, marker):
-        return None
-    return int(spark.read.text(marker).first()["value"])
-
+def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFrame:
+    """Merge winners into the fact table at `target` and return it.
 
-def create_bucketed_facts(facts: DataFrame, path: str, buckets: int = DEFAULT_ID_BUCKETS) -> None:
-    """Create a bucketed fact table and record its bucket count."""
-    write_bucketed_facts(facts, path, buckets)
-    spark = facts.sparkSession
-    spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_id_buckets"
-    )
+    Only the id buckets that winners fall in are read and written, each once, into a new
+    version of the table. A merge that stops halfway leaves the table as it was, and merging
+    the same rows again leaves it unchanged. A folder of plain parquet files is rewritten
+    whole by its first merge, which gives it buckets.
+    """
+    version = versions.current(spark, target)
+    if version is None:
+        merged = merge_latest(read_facts(spark, target), winners).withColumn(ID_BUCKET, id_bucket(DEFAULT_ID_BUCKETS))
+        return versions.publish(merged, target, DEFAULT_ID_BUCKETS).read(spark)
+    bucket = id_bucket(version.buckets)
+    touched = [row["b"] for row in winners.select(bucket.alias("b")).distinct().collect()]
+    merged = merge_latest(version.read(spark, touched), winners).withColumn(ID_BUCKET, bucket)
+    return versions.publish(merged, target, version.buckets, version, keep=True).read(spark)
 
 
-def upsert_facts(spark: SparkSession, target: str, winners: DataFrame) -> DataFrame:
-    """Merge winners into the parquet table at `target` and return it.
+def merge_readings(rated: DataFrame, target: str, load_id: str = "0") -> DataFrame:
+    """Merge the latest valid version of each rated reading into the fact table at `target`.
 
-    Parquet has no MERGE, so the merged rows are staged in the work folder and
-    then written over the target. For a table made by create_bucketed_facts only
-    the id buckets that winners fall in are read (dynamic partition pruning) and
-    replaced (dynamic partition overwrite); other tables are rewritten whole.
-    Merging the same rows again leaves the table unchanged.
+    Rows that the table would refuse are written to `rejected_by_merge(target)` with their
+    reason, as load `load_id`. Earlier versions of a reading are superseded, not rejected.
     """
-    buckets = _bucket_count(spark, target)
-    staging = work_dir(spark, "merge")
-    if buckets is None:
-        merge_latest(spark.read.parquet(target), winners).write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    new = as_stored(winners.select(*FACT_COLUMNS)).withColumn(ID_BUCKET, id_bucket(buckets))
-    touched = new.select(F.col(ID_BUCKET).alias("_touched")).distinct()
-    current = read_loads(spark, target, STORED_SCHEMA).drop(LOAD_ID)
-    in_touched = current.join(F.broadcast(touched), F.col(ID_BUCKET) == F.col("_touched"), "left_semi")
-    kept = in_touched.join(new.select(F.col("id").alias("_wid")), F.col("id") == F.col("_wid"), "left_anti")
-    merged = kept.select(*FACT_COLUMNS, ID_BUCKET).unionByName(new)
-    merged.hint("rebalance", ID_BUCKET).write.partitionBy(ID_BUCKET).parquet(staging)
-    (
-        read_loads(spark, staging, STORED_SCHEMA).drop(LOAD_ID).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(target)
-    )
-    return read_facts(spark, target)
+    needed = dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS])
+    classified = stored(classify(rated, keep="last").where("reason IS NULL OR reason <> 'duplicate_id'").select(*needed))
+    write_partition(rejected_rows(classified), rejected_by_merge(target), load_id)
+    return upsert_facts(rated.sparkSession, target, accepted_facts(classified))
+
+
+def rejected_by_merge(target: str) -> str:
+    """The folder of rows that merges into `target` refused."""
+    return f"{target}_rejected"
 
 
 def write_partitioned_by_year(facts: DataFrame, path: str) -> DataFrame:

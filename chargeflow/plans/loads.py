@@ -35,10 +35,8 @@ def truncate_reload(spark: SparkSession, root: str) -> DataFrame:
     """The fact table replaced by this run's accepted rows; rules are validated
     before the target is touched."""
     t = Tables(spark, root)
-    target = _fact_copy(spark, t, "reload")
     rows = classified(spark, root)
-    loading.replace_facts(spark, rows, target)
-    return spark.read.schema(loading.FACT_SCHEMA).parquet(target)
+    return loading.replace_facts(spark, rows, _fact_copy(spark, t, "reload"))
 
 
 def append_facts_checked(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +67,12 @@ UPSERT_BUCKETS = 16
 def upsert_facts(spark: SparkSession, root: str) -> DataFrame:
     """The fact table after merging the latest valid version of each reading.
 
-    The copy of the fact table is laid out in id buckets, so the merge replaces
-    only the buckets its ids fall in.
+    Readings that the table would refuse are set aside with their reasons.
     """
     t = Tables(spark, root)
     target = work_dir(spark, "upsert") + "/facts"
     loading.create_bucketed_facts(t.facts(), target, UPSERT_BUCKETS)
-    return loading.upsert_facts(spark, target, _latest_valid(t)).select(*rating.FACT_COLUMNS)
+    return loading.merge_readings(rating.rate_readings(t.readings(with_ref=True), t.rules()), target)
 
 
 def write_facts_partitioned(spark: SparkSession, root: str) -> DataFrame:

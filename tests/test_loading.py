@@ -1,6 +1,7 @@
 """Acceptance, quarantine and idempotent loads on small made-up readings."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from rules_fixture import rule_frames
 
 from chargeflow.operators import loading, quality
 from chargeflow.operators.rating import rate_readings
+from chargeflow.sources import versions
 from chargeflow.sources.rules import load_rules
 
 T0 = dt.datetime(2024, 1, 1)
@@ -108,31 +110,19 @@ def test_missing_sector_orphans_its_facts(spark):
 
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    import os
-
     target = scratch + "/bucketed"
-    facts = spark.createDataFrame(
-        [(f"id{i}", 1995, 3, None, 1.0, 1.0, float(i)) for i in range(200)],
-        "id string, year int, sector_id int, stratum int, consumption double, rate double, charge double",
-    )
+    schema = "id string, year int, sector_id int, stratum int, consumption double, rate double, charge double"
+    facts = spark.createDataFrame([(f"id{i}", 1995, 3, None, 1.0, 1.0, float(i)) for i in range(200)], schema)
     loading.create_bucketed_facts(facts, target, 8)
 
     def files():
-        out = {}
-        for folder in os.listdir(target):
-            if folder.startswith("id_bucket="):
-                for name in os.listdir(os.path.join(target, folder)):
-                    if name.endswith(".parquet"):
-                        out[os.path.join(folder, name)] = folder
-        return out
-
-    before = files()
-    winner = spark.createDataFrame(
-        [("id7", 2000, 3, None, 2.0, 2.0, 99.0)],
-        "id string, year int, sector_id int, stratum int, consumption double, rate double, charge double",
-    )
+        return {str(path.relative_to(target)) for path in Path(target).rglob("*.parquet") if "id_bucket=" in str(path)}
+
+    before, old = files(), versions.current(spark, target)
+    winner = spark.createDataFrame([("id7", 2000, 3, None, 2.0, 2.0, 99.0)], schema)
     after_rows = {r["id"]: r["charge"] for r in loading.upsert_facts(spark, target, winner).collect()}
     assert len(after_rows) == 200 and after_rows["id7"] == 99.0 and after_rows["id8"] == 8.0
-    after = files()
-    changed = {folder for path, folder in before.items() if path not in after}
-    assert len(changed) == 1
+    new = versions.current(spark, target)
+    changed = {bucket for bucket in range(8) if old.folders[bucket] != new.folders[bucket]}
+    assert len(changed) == 1 and before <= files()
+    assert {Path(path).parent.name for path in files() - before} == {f"id_bucket={changed.pop()}"}

@@ -1,30 +1,50 @@
 """Row numbers, batches and per-batch and per-file totals of delivered files.
 
 Numbers follow line order within each file; exact copies of a line get
-consecutive numbers. Numbering uses `running_totals`, so one very large file or a
-line copied many times is still spread over many tasks.
+consecutive numbers. One very large file is numbered in blocks of lines by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.ordering import running_totals
 from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 DEFAULT_BATCH_SIZE = 1000
-_REF_FILE, _REF_INDEX = "_ref_file", "_ref_index"
+BLOCK_LINES = 1 << 16
+CROWDED = 4  # rows per line, on average, from which a block is numbered line by line
+SLICES = 1024
 
 
-def number_rows(readings: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add `row_no`: 1-based within each file_name in line_no order, without gaps."""
+def number_rows(readings: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add `row_no`: 1-based within each file_name in line_no order, without gaps.
+
+    Rows are counted per block of lines; what a file's earlier blocks hold gives where a
+    block begins, and a window numbers each block. A block with far more rows than lines
+    repeats some of them. It is numbered line by line, the copies of a line in slices by
+    their physical row, so a line copied very often is still spread over many tasks. Rows
+    without a file_name count as one file.
+    """
     df = with_row_ref(readings)
-    df = df.withColumn(_REF_FILE, F.col(ROW_REF + ".file")).withColumn(_REF_INDEX, F.col(ROW_REF + ".index")).drop(ROW_REF)
-    out = running_totals(
-        df, ["line_no", _REF_FILE, _REF_INDEX], within="file_name", count_as="row_no", num_partitions=num_partitions
-    )
-    return out.drop(_REF_FILE, _REF_INDEX)
+    placed = df.withColumn("_file", F.coalesce("file_name", F.lit(""))).withColumn("_block", F.floor(F.col("line_no") / block_lines))
+    blocks = placed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = lambda *within: Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    held = lambda window: F.coalesce(F.sum("_n").over(window), F.lit(0))
+    begins = blocks.select("_file", "_block", held(before("_file").orderBy("_block")).alias("_begin"))
+    cell = ["_file", "_block"]
+    crowded = blocks.where(F.col("_n") > CROWDED * block_lines).select(*cell, F.lit(True).alias("_crowded"))
+    if not crowded.isEmpty():  # at most one row per CROWDED * block_lines rows
+        placed = placed.join(F.broadcast(crowded), cell, "left").withColumns({
+            "_line": F.when(F.col("_crowded"), F.col("line_no")).otherwise(-1),
+            "_slice": F.when(F.col("_crowded"), F.pmod(F.xxhash64(ROW_REF), F.lit(SLICES))).otherwise(0)})
+        cell += ["_line", "_slice"]
+        begins = placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).join(begins, ["_file", "_block"]).select(
+            *cell, (F.col("_begin") + held(before("_file", "_block").orderBy("_line", "_slice"))).alias("_begin"))
+    # Joined last, so that blocks are counted while the rows are being numbered.
+    numbered = placed.withColumn("_in_cell", F.row_number().over(Window.partitionBy(*cell).orderBy("line_no", ROW_REF)))
+    return numbered.join(begins, cell).select(*[c for c in df.columns if c != ROW_REF], (F.col("_begin") + F.col("_in_cell")).alias("row_no"))
 
 
 def assign_batches(numbered: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

@@ -18,11 +18,12 @@ MAX_ID_LENGTH = 255
 MAX_MONEY = 10 ** 16
 REQUIRED_FACT_COLUMNS = ["id", "sector_id", "rate", "charge"]
 
-# Flag of readings whose delivered line could not be parsed; tables of readings lack it.
-MALFORMED = "malformed"
+# Flags of readings whose delivered line could not be parsed, or whose file has no usable
+# header; tables of readings lack them.
+MALFORMED, BAD_HEADER = "malformed", "bad_header"
 
 # Rejection reasons in the order they are tested.
-REASONS = ["malformed_line", "missing_id", "id_too_long", "unknown_sector", "no_tariff", "missing_charge", "duplicate_id"]
+REASONS = ["bad_header", "malformed_line", "missing_id", "id_too_long", "unknown_sector", "no_tariff", "missing_charge", "duplicate_id"]
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -96,9 +97,10 @@ def nonconforming(readings: DataFrame) -> DataFrame:
 
 def row_reason(rated: DataFrame) -> F.Column:
     """The first reason a rated row cannot be loaded, ignoring other rows; null if none."""
-    malformed = F.col(MALFORMED) if MALFORMED in rated.columns else F.lit(False)
+    flag = lambda name: F.col(name) if name in rated.columns else F.lit(False)
     return (
-        F.when(malformed, F.lit("malformed_line"))
+        F.when(flag(BAD_HEADER), F.lit("bad_header"))
+        .when(flag(MALFORMED), F.lit("malformed_line"))
         .when(F.col("id").isNull(), F.lit("missing_id"))
         .when(F.length("id") > MAX_ID_LENGTH, F.lit("id_too_long"))
         .when(F.col("sector_id").isNull(), F.lit("unknown_sector"))

@@ -2,7 +2,7 @@
 
 Tables are parquet folders registered in the session catalog with CREATE TABLE IF
 NOT EXISTS, so a later session finds the same data at the same location. Saved
-SQL files are run in order with their placeholders filled in.
+SQL files are run in order with their named markers filled in.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import hashlib
 from dataclasses import dataclass
 from importlib import resources
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ class StarSchema:
     def fact_location(self) -> str:
         return f"{self.root}/fact_consumptions"
 
-    def placeholders(self) -> dict[str, str]:
+    def values(self) -> dict[str, str]:
         return {
             "dim_table": self.dim_table,
             "fact_table": self.fact_table,
@@ -74,41 +75,33 @@ def script_text(name: str) -> str:
     return resources.files("chargeflow.sql").joinpath(name).read_text()
 
 
-def statements(text: str) -> list[str]:
-    """The statements of a script, separated by a semicolon at the end of a line."""
-    parts, current = [], []
-    for line in text.splitlines():
-        current.append(line)
-        if line.rstrip().endswith(";"):
-            parts.append("\n".join(current).rstrip().rstrip(";"))
-            current = []
-    rest = "\n".join(current).strip()
-    if rest:
-        parts.append(rest)
-    return [p for p in parts if p.strip()]
+def run_sql(spark: SparkSession, texts: list[str], values: dict[str, str] | None = None) -> DataFrame | None:
+    """Run scripts in order; returns the result of the last statement.
 
-
-def run_sql(spark: SparkSession, texts: list[str], placeholders: dict[str, str] | None = None) -> DataFrame | None:
-    """Run scripts in order; returns the result of the last statement."""
+    A script is one statement, several separated by semicolons, or a BEGIN ... END block.
+    Spark's own parser tells them apart. `values` fill named markers such as :fact_table.
+    """
     result = None
     for text in texts:
-        for statement in statements(text.format(**(placeholders or {}))):
-            result = spark.sql(statement)
+        for begin, end in ("", ""), ("BEGIN\n", "\nEND"), ("BEGIN\n", "\n;\nEND"):
+            try:
+                result = spark.sql(begin + text + end, args=values)
+                break
+            except ParseException as error:  # nothing has run yet
+                failure = error
+        else:
+            raise failure
     return result
 
 
-def run_sql_files(spark: SparkSession, paths: list[str], placeholders: dict[str, str] | None = None) -> DataFrame | None:
-    """Run saved SQL files, in the order given."""
-    texts = []
-    for path in paths:
-        with open(path, encoding="utf-8") as handle:
-            texts.append(handle.read())
-    return run_sql(spark, texts, placeholders)
+def run_sql_files(spark: SparkSession, paths: list[str], values: dict[str, str] | None = None) -> DataFrame | None:
+    """Run saved SQL files, in the order given, from any storage that Spark can read."""
+    return run_sql(spark, [spark.read.text(path, wholetext=True).first()["value"] for path in paths], values)
 
 
 def ensure_star_tables(spark: SparkSession, star: StarSchema) -> None:
     """Create the dimension and fact tables if absent."""
-    run_sql(spark, [script_text(s) for s in STAR_SCRIPTS], star.placeholders())
+    run_sql(spark, [script_text(s) for s in STAR_SCRIPTS], star.values())
 
 
 def seed_if_empty(spark: SparkSession, dim_table: str, rows: list[tuple[int, str]] | None = None) -> bool:
@@ -128,4 +121,4 @@ def replace_table_rows(df: DataFrame, table: str) -> None:
 
 def summary_report(spark: SparkSession, star: StarSchema) -> DataFrame:
     """The saved summary query over the fact table."""
-    return run_sql(spark, [script_text(SUMMARY_SCRIPT)], star.placeholders())
+    return run_sql(spark, [script_text(SUMMARY_SCRIPT)], star.values())

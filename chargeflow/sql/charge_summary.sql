@@ -4,4 +4,4 @@ SELECT
     CAST(sum(charge) AS DECIMAL(38,2)) AS sum_charge,
     min(charge) AS min_charge,
     max(charge) AS max_charge
-FROM {fact_table}
+FROM IDENTIFIER(:fact_table)

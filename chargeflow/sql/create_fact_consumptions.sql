@@ -1,4 +1,4 @@
-CREATE TABLE IF NOT EXISTS {fact_table} (
+CREATE TABLE IF NOT EXISTS IDENTIFIER(:fact_table) (
     id STRING NOT NULL,
     year INT,
     sector_id INT NOT NULL,
@@ -6,4 +6,4 @@ CREATE TABLE IF NOT EXISTS {fact_table} (
     consumption DECIMAL(18,2),
     rate DECIMAL(7,2) NOT NULL,
     charge DECIMAL(18,2) NOT NULL
-) USING parquet LOCATION '{fact_location}'
+) USING parquet LOCATION :fact_location

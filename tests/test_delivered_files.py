@@ -89,3 +89,50 @@ def test_stream_of_text_files_loads_the_same_facts(spark, scratch):
     facts = loading.read_partitioned(spark, store.facts, loading.FACT_SCHEMA)
     assert {r["id"]: r["charge"] for r in facts.collect()} == CHARGES
     assert _rejected(loading.read_partitioned(spark, store.quarantine, loading.QUARANTINE_SCHEMA)) == REJECTED
+
+
+SHUFFLED = (
+    '"Consumo", note,AÑO , destino,id,Estrato\n'
+    "1000000.00,x,1995,Comercial,a,\n"
+    '100000,"a, b",1995,Industrial,b,""\n'
+    "5.00,y,1995,Comercial,a,\n"
+    "10.0,1995,Comercial,c,\n"
+)
+LACKING = "id,year,sector,stratum\nh,1995,Comercial,\n\ni,1995\n"
+TWICE = "id,year,año,sector,stratum,consumption\nj,1995,1995,Comercial,,10.0\n"
+QUOTED_EMPTY = (
+    "id,year,sector,stratum,consumption\n"
+    '"",1995,Comercial,,10.0\n'
+    'k,"",Comercial,,100000.0\n'
+    'l,1995,"",,10.0\n'
+    'm,1995,Comercial,"",1000000.00\n'
+    'n,1995,Comercial,,""\n'
+)
+BY_HEADER_REJECTED = {
+    ("shuffled.csv", 4, "duplicate_id"), ("shuffled.csv", 5, "malformed_line"),
+    ("lacking.csv", 2, "bad_header"), ("lacking.csv", 4, "bad_header"), ("twice.csv", 2, "bad_header"),
+    ("quoted.csv", 2, "missing_id"), ("quoted.csv", 4, "unknown_sector"), ("quoted.csv", 6, "missing_charge"),
+}
+FILES = [("shuffled.csv", SHUFFLED), ("lacking.csv", LACKING), ("twice.csv", TWICE), ("quoted.csv", QUOTED_EMPTY)]
+
+
+def test_columns_are_taken_by_header_and_quoted_empty_fields_are_null(spark, scratch):
+    for day, (name, text) in enumerate(FILES, start=1):
+        _deliver(scratch, day, name, text)
+    facts = run_job_from_files(spark, f"{scratch}/readings", *_rule_files(scratch), target=f"{scratch}/out")
+    found = {r["id"]: (r["year"], r["stratum"], r["charge"]) for r in facts.collect()}
+    assert found["a"] == found["m"] == (1995, None, Decimal("17000.00")) and found["b"] == (1995, None, Decimal("2120.60"))
+    assert found.keys() == {"a", "b", "k", "m"} and found["k"][:2] == (None, None)
+    assert _rejected(spark.read.parquet(f"{scratch}/out/quarantine")) == BY_HEADER_REJECTED
+
+
+def test_stream_takes_columns_by_header(spark, scratch):
+    sectors = spark.createDataFrame([(1, "Comercial"), (2, "Industrial"), (6, "Residencial")], "sector_id int, sector_name string")
+    rules = load_rules(*read_rule_files(spark, *_rule_files(scratch)), sectors)
+    store = FactStore(f"{scratch}/store", buckets=4)
+    for day, (name, text) in enumerate(FILES, start=1):
+        _deliver(scratch, day, name, text)
+        lines = loads.delivery_stream(spark, f"{scratch}/readings")
+        loads.start_delivery_load(lines, rules, store, f"{scratch}/checkpoint").awaitTermination()
+    assert {r["id"] for r in loading.read_partitioned(spark, store.facts, loading.FACT_SCHEMA).collect()} == {"a", "b", "k", "m"}
+    assert _rejected(loading.read_partitioned(spark, store.quarantine, loading.QUARANTINE_SCHEMA)) == BY_HEADER_REJECTED

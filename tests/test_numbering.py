@@ -16,10 +16,10 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "id string, file_name string, line_no bigint")
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 17])
-def test_numbers_match_window_at_any_partitioning(spark, data_root, partitions):
+@pytest.mark.parametrize("block_lines", [1, 7, 1 << 16])
+def test_numbers_match_window_at_any_block_size(spark, data_root, block_lines):
     readings = Tables(spark, f"{data_root}/sf0.001").readings(with_ref=True)
-    got = number_rows(readings, num_partitions=partitions).select("file_name", "line_no", "row_no")
+    got = number_rows(readings, block_lines=block_lines).select("file_name", "line_no", "row_no")
     want = readings.select(
         "file_name", "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).alias("row_no")
     )
@@ -30,16 +30,20 @@ def test_copies_of_one_line_spread_over_partitions(spark):
     # One line copied 5,000 times next to a short file.
     rows = [("x", "hot.csv", 2)] * 5000 + [("y", "small.csv", 2), ("z", "small.csv", 3)]
     df = spark.createDataFrame(rows, "id string, file_name string, line_no bigint")
-    out = number_rows(df, num_partitions=8)
+    out = number_rows(df, block_lines=100)
     hot = sorted(r["row_no"] for r in out.where("file_name = 'hot.csv'").collect())
     assert hot == list(range(1, 5001))
-    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # these few rows would share one
+    try:
+        per_task = out.where("file_name = 'hot.csv'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
     assert len(per_task) > 1
 
 
 def test_batches_restart_in_each_file(spark):
     df = _lines(spark, {"a": 500, "b": 1000, "c": 1001})
-    batched = assign_batches(number_rows(df, num_partitions=5), 1000)
+    batched = assign_batches(number_rows(df, block_lines=64), 1000)
     counts = {(r["file_name"], r["batch_no"]): r["count"] for r in batched.groupBy("file_name", "batch_no").count().collect()}
     assert counts == {("a", 0): 500, ("b", 0): 1000, ("c", 0): 1000, ("c", 1): 1}
 

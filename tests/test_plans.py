@@ -28,8 +28,8 @@ def test_rating_scan_reads_only_needed_columns(spark, data_root):
 
 def test_large_files_are_not_numbered_in_one_partition(spark, data_root):
     readings = Tables(spark, f"{data_root}/sf0.001").readings(with_ref=True)
-    plan = _plan(number_rows(readings, num_partitions=8))
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    # Windows over the rows stay within a range of the order, never a whole file.
-    windows = [line for line in plan.split("BroadcastExchange")[0].splitlines() if " Window [" in line]
-    assert windows and all("windowspecdefinition(_rt_range" in line for line in windows)
+    plan = _plan(number_rows(readings))
+    # Rows are numbered within blocks of lines, never over a whole file.
+    windows = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert windows and all("windowspecdefinition(_file" in line and ", _block" in line for line in windows)
+    assert "SinglePartition" not in plan

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow._shipping import ship_by_value
-from chargeflow.llm.bit_map import bit_map, marked
+from chargeflow.llm.bit_map import bit_map, bits_for, marked
 from chargeflow.llm.count_tree import CountTree, group_counts, may_be_alike, pack_counts, unpack_counts
 from chargeflow.llm.text_hashes import run_hashes, word_hashes
 from chargeflow.session import work_dir
@@ -32,6 +32,8 @@ RUN_WORDS = 5
 PERCENT = 80
 CELLS = 1 << 20  # of the table that counts runs
 BLOCK_ROWS = 4096  # classes of one run that meet in one task
+RUNS_PER_SHARE = 1 << 20  # runs that are looked through together
+RUN_BYTES = 5  # of a run's hash that travel; the share adds to them
 
 
 def run_set(text: str | None) -> np.ndarray:
@@ -75,28 +77,113 @@ def _signatures(texts: DataFrame, common: np.ndarray, percent: int) -> DataFrame
     return texts.mapInPandas(sign, "id long, n long, digest binary, counts binary, rare array<long>")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: str, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that really are as alike as asked."""
-    spark = pairs.sparkSession
+def _shared_runs(classes: DataFrame, folder: str) -> DataFrame:
+    """Rows (run, row, leader) for the runs that several classes have; leader is one of their rows.
+
+    Most runs occur once. Packed by share of the hash values, all runs travel in a few bytes
+    each, and only the shared ones become rows. Equal shortened hashes of different runs
+    only bring more classes together, which are compared anyway.
+    """
+    n_runs = classes.agg(F.sum(F.size("rare"))).first()[0] or 0
+    shares = np.uint64(-(-n_runs // RUNS_PER_SHARE) or 1)
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            runs = np.concatenate(batch["rare"].to_numpy()).view(np.uint64)
+            rows = np.repeat(batch["row"].to_numpy(), batch["rare"].map(len))
+            share = ((runs >> np.uint64(8 * RUN_BYTES)) % shares).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            found, starts = np.unique(share[order], return_index=True)
+            short = np.ascontiguousarray(runs[order]).view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
+            yield pd.DataFrame({"share": found, "runs": [part.tobytes() for part in np.split(short, starts[1:])],
+                                "rows": [part.tobytes() for part in np.split(rows[order], starts[1:])]})
+
+    def unpack(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        short = np.frombuffer(b"".join(packed["runs"]), dtype=np.uint8).reshape(-1, RUN_BYTES)
+        runs = np.zeros((len(short), 8), dtype=np.uint8)
+        runs[:, :RUN_BYTES] = short
+        return runs.view(np.int64)[:, 0], np.frombuffer(b"".join(packed["rows"]), dtype=np.int64)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            for share, packed in batch.groupby("share", sort=False):
+                if share != last:
+                    # Runs met so far, the row that had each first, and whether that row was told.
+                    last, known, first, told = share, np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+                runs, rows = unpack(packed)
+                met, start, which, n = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
+                old = np.isin(met, known, assume_unique=True)
+                at = np.searchsorted(known, met[old])
+                leader = rows[start]
+                leader[old] = first[at]
+                late = at[~told[at]]  # shared only now
+                several = (old | (n > 1))[which]
+                name = np.concatenate([runs[several], known[late]]) | (np.int64(share) << np.int64(8 * RUN_BYTES))
+                yield pd.DataFrame({"run": name, "row": np.concatenate([rows[several], first[late]]),
+                                    "leader": np.concatenate([leader[which][several], first[late]])})
+                told[at] = True
+                known, first = np.concatenate([known, met[~old]]), np.concatenate([first, leader[~old]])
+                told, order = np.concatenate([told, n[~old] > 1]), np.argsort(known)
+                known, first, told = known[order], first[order], told[order]
+
+    packed = classes.select("row", "rare").mapInPandas(pack, "share long, runs binary, rows binary")
+    packed.repartition("share").sortWithinPartitions("share").mapInPandas(find, "run long, row long, leader long").write.parquet(f"{folder}/found")
+    names = classes.select("row", "id")
+    classes.sparkSession.read.parquet(f"{folder}/found").join(names, "row").join(
+        names.toDF("leader", "leader_id"), "leader").select("run", "row", "id", F.col("leader_id").alias("leader")).write.parquet(f"{folder}/shared")
+    return classes.sparkSession.read.parquet(f"{folder}/shared")
+
+
+def outline(runs: np.ndarray) -> bytes:
+    """Two bytes of each run's hash, sorted; those that two texts share bound the runs they share."""
+    return np.sort((runs >> np.uint64(24)).astype(np.uint16)).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """How many entries two outlines have in common, repeated ones as often as in both."""
+    (names_a, n_a), (names_b, n_b) = (np.unique(np.frombuffer(o, dtype=np.uint16), return_counts=True) for o in (a, b))
+    _, in_a, in_b = np.intersect1d(names_a, names_b, assume_unique=True, return_indices=True)
+    return int(np.minimum(n_a[in_a], n_b[in_b]).sum())
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose count vectors allow the similarity."""
     @F.pandas_udf("boolean")
     def possible(n_a: pd.Series, counts_a: pd.Series, n_b: pd.Series, counts_b: pd.Series) -> pd.Series:
         side = lambda n, counts, c: {"least": n.to_numpy(), "most": n.to_numpy(), "counts": unpack_counts(counts), "first": c, "last": c}
         return pd.Series(may_be_alike(side(n_a, counts_a, 0), side(n_b, counts_b, 1), percent))
 
     about = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}"))
-    pairs.join(about("a"), "a").join(about("b"), "b").where(possible("n_a", "counts_a", "n_b", "counts_b")).select(
-        "a", "b").write.parquet(f"{folder}/possible")
+    return pairs.join(about("a"), "a").join(about("b"), "b").where(possible("n_a", "counts_a", "n_b", "counts_b")).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Those of the possible pairs (a, b) that really are as alike as asked.
+
+    Outlines of the texts are compared first, then the texts.
+    """
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/possible")
     left = spark.read.parquet(f"{folder}/possible")
-    wanted = bit_map(left.select(F.explode(F.array("a", "b")).alias("id")).distinct(), F.xxhash64("id"))
+    ids = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = bit_map(ids, F.xxhash64("id"), bits_for(ids.count()))
 
     def in_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[marked(wanted, batch["hash"].to_numpy(dtype=np.int64).view(np.uint64)), ["id", "text"]]
+            rows = batch.loc[marked(wanted, batch["hash"].to_numpy(dtype=np.int64).view(np.uint64)), ["id", "text"]]
+            yield rows.assign(outline=[outline(run_set(text)) for text in rows["text"]])
 
-    texts.select("id", F.xxhash64("id").alias("hash"), "text").mapInPandas(in_pairs, "id long, text string").write.parquet(f"{folder}/texts")
+    texts.select("id", F.xxhash64("id").alias("hash"), "text").mapInPandas(
+        in_pairs, "id long, text string, outline binary").write.parquet(f"{folder}/texts")
     chosen = spark.read.parquet(f"{folder}/texts")
 
+    @F.pandas_udf("boolean")
+    def likely(outlines_a: pd.Series, outlines_b: pd.Series) -> pd.Series:
+        return pd.Series([(100 + percent) * most_shared(a, b) >= percent * (len(a) + len(b)) // 2 for a, b in zip(outlines_a, outlines_b)], dtype=bool)
+
     @F.pandas_udf("boolean")
     def alike(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
         out, last, a = [], None, None
@@ -108,9 +195,12 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: st
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
-    both = left.join(chosen.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        chosen.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both.where(alike("text_a", "text_b")).select("a", "b").write.parquet(f"{folder}/links")
+    def compared(rows: DataFrame, column: str, test) -> DataFrame:
+        side = lambda c: chosen.select(F.col("id").alias(c), F.col(column).alias(f"{column}_{c}"))
+        return rows.join(side("b"), "b").join(side("a"), "a").where(test(f"{column}_a", f"{column}_b")).select("a", "b").distinct()
+
+    compared(left, "outline", likely).write.parquet(f"{folder}/likely")
+    compared(spark.read.parquet(f"{folder}/likely"), "text", alike).write.parquet(f"{folder}/links")
     return spark.read.parquet(f"{folder}/links")
 
 
@@ -193,24 +283,12 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     # One row per class, however often its text is repeated; an id with several texts can have several.
     signed.join(digests.select("row"), "row").select("id", "row", "n", "counts", "rare").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    runs = classes.select("id", "row", F.explode("rare").alias("run"))
-    runs.groupBy("run").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("run", "leader").write.parquet(f"{folder}/leaders")
-    leaders = spark.read.parquet(f"{folder}/leaders")
-    may_be_shared = bit_map(leaders, F.col("run"))
-
-    def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = [rare[marked(may_be_shared, rare.view(np.uint64))] for rare in batch["rare"]]
-            yield pd.DataFrame({"id": batch["id"], "row": batch["row"], "rare": kept})
-
-    likely = classes.select("id", "row", "rare").mapInPandas(keep_shared, "id long, row long, rare array<long>")
-    likely.select("id", "row", F.explode("rare").alias("run")).join(leaders, "run").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = _shared_runs(classes, folder)
     to_leader = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(to_leader, classes, texts, f"{folder}/leader", percent)
+    links = _verified(_possible(to_leader, classes, percent), texts, f"{folder}/leader", percent)
     components = connected_components(links, f"{folder}/leader")
     crossing = _across_components(shared, components, classes, percent)
-    links = links.unionByName(_verified(crossing, classes, texts, f"{folder}/crossing", percent))
+    links = links.unionByName(_verified(crossing, texts, f"{folder}/crossing", percent))
     components = connected_components(links, f"{folder}/all")
     members = signed.select("id", "n", "digest").join(digests.select("digest", "first"), "digest", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("id"))

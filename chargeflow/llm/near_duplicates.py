@@ -78,7 +78,10 @@ def _signatures(texts: DataFrame, common: np.ndarray, percent: int) -> DataFrame
 
 
 def _shared_runs(classes: DataFrame, folder: str) -> DataFrame:
-    """Rows (run, row, leader) for the runs that several classes have; leader is one of their rows.
+    """Rows (run, row, id, leader) for the runs that several classes have; leader is the id of one.
+
+    Where possible that is the class with the smallest row, so that the runs of a group of
+    copies have the same leader.
 
     Most runs occur once. Packed by share of the hash values, all runs travel in a few bytes
     each, and only the shared ones become rows. Equal shortened hashes of different runs
@@ -111,9 +114,11 @@ def _shared_runs(classes: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for share, packed in batch.groupby("share", sort=False):
                 if share != last:
-                    # Runs met so far, the row that had each first, and whether that row was told.
+                    # Runs met so far, a row that has each, and whether that row was told.
                     last, known, first, told = share, np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
                 runs, rows = unpack(packed)
+                order = np.argsort(rows, kind="stable")
+                runs, rows = runs[order], rows[order]
                 met, start, which, n = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
                 old = np.isin(met, known, assume_unique=True)
                 at = np.searchsorted(known, met[old])

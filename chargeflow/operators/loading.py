@@ -29,6 +29,7 @@ from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 LOAD_ID = "load_id"
 ID_BUCKET = versions.BUCKET
+DEFAULT_ID_BUCKETS = 256
 # The load that holds what a withdrawal kept; loads and increments are numbered.
 KEPT = "kept"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
@@ -177,12 +178,12 @@ def write_load(classified: DataFrame, store: FactStore, load_id: str = "0", stor
     return staged
 
 
-def replace_facts(spark: SparkSession, classified: DataFrame, target: str) -> DataFrame:
+def replace_facts(spark: SparkSession, classified: DataFrame, target: str, buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Replace the fact table at `target` by this load's accepted rows; returns them.
 
     Readers see the old table until the new one is complete, also if the load fails.
     """
-    create_bucketed_facts(accepted_facts(classified), target, stored_types=False)
+    create_bucketed_facts(accepted_facts(classified), target, buckets, stored_types=False)
     return read_facts(spark, target)
 
 
@@ -283,9 +284,6 @@ def merge_latest(target: DataFrame, winners: DataFrame) -> DataFrame:
     return as_stored(kept).unionByName(as_stored(winners.select(*FACT_COLUMNS)))
 
 
-DEFAULT_ID_BUCKETS = 256
-
-
 def id_bucket(buckets: int) -> F.Column:
     """The hash bucket of a row's id among `buckets`."""
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")

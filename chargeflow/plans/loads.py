@@ -16,6 +16,8 @@ from chargeflow.plans.quality import classified
 from chargeflow.session import work_dir
 from chargeflow.sources.tables import Tables
 
+ID_BUCKETS = 16
+
 
 def _fact_copy(spark: SparkSession, t: Tables, purpose: str) -> str:
     """A writable copy of the data folder's fact table."""
@@ -36,7 +38,7 @@ def truncate_reload(spark: SparkSession, root: str) -> DataFrame:
     before the target is touched."""
     t = Tables(spark, root)
     rows = classified(spark, root)
-    return loading.replace_facts(spark, rows, _fact_copy(spark, t, "reload"))
+    return loading.replace_facts(spark, rows, _fact_copy(spark, t, "reload"), ID_BUCKETS)
 
 
 def append_facts_checked(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +63,6 @@ def _latest_valid(t: Tables) -> DataFrame:
     return loading.accepted_facts(rows)
 
 
-UPSERT_BUCKETS = 16
-
-
 def upsert_facts(spark: SparkSession, root: str) -> DataFrame:
     """The fact table after merging the latest valid version of each reading.
 
@@ -71,7 +70,7 @@ def upsert_facts(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     target = work_dir(spark, "upsert") + "/facts"
-    loading.create_bucketed_facts(t.facts(), target, UPSERT_BUCKETS)
+    loading.create_bucketed_facts(t.facts(), target, ID_BUCKETS)
     return loading.merge_readings(rating.rate_readings(t.readings(with_ref=True), t.rules()), target)
 
 

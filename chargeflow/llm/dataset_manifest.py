@@ -11,6 +11,8 @@ Digests are stored as 32 bytes and hashed as lower-case hexadecimal text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,30 +120,34 @@ WITH RECURSIVE climb(leaf_no, step, up_tree, up_node, slot, folded, siblings) AS
            concat(substring(children, 1, 32 * climb.slot), substring(children, 32 * climb.slot + 33))
     FROM climb JOIN {runs} run ON run.tree = climb.up_tree AND run.node = climb.up_node
 )
-SELECT leaf_no, step, folded, siblings FROM climb
+SELECT leaf_no, step, siblings, CASE WHEN up_tree IS NULL THEN folded END AS folded FROM climb
 """
 
 
-def climb(claims: DataFrame, folder: str) -> DataFrame:
+def climb(claims: DataFrame, folder: str, keep: Callable[[Column], Column] = lambda proof: proof) -> DataFrame:
     """Fold claimed digests up to the root of the manifest under `folder`.
 
     claims holds leaf_no, up_tree, up_node and slot as `write_manifest` gives them, and
     `claimed`, the digest to fold. Returns per leaf_no folded_root and proof, the digests
-    that stood beside the path, from the leaf up and each run from left to right.
+    that stood beside the path, from the leaf up and each run from left to right. `keep`
+    makes of the proof what is to be stored.
     """
     spark = claims.sparkSession
     claims.select("leaf_no", "up_tree", "up_node", "slot", "claimed").write.parquet(f"{folder}/claims")
     runs = spark.read.schema(RUN_SCHEMA).option("recursiveFileLookup", True).parquet(f"{folder}/runs")
+    steps = spark.sql(CLIMB_SQL, claims=spark.read.parquet(f"{folder}/claims"), runs=runs)
+    # Only the last step has a folded root, and steps without siblings add nothing to the proof.
+    beside = F.array_sort(F.collect_list(F.when(F.octet_length("siblings") > 0, F.struct("step", "siblings"))))
+    proof = F.aggregate("beside", F.lit(b""), lambda all_, one: F.concat(all_, one["siblings"]))
+    folded = steps.groupBy("leaf_no").agg(F.max("folded").alias("folded_root"), beside.alias("beside")).select(
+        "leaf_no", "folded_root", keep(proof).alias("proof"))
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, -1)  # every leaf takes as many rows as the tree has levels
     try:
-        spark.sql(CLIMB_SQL, claims=spark.read.parquet(f"{folder}/claims"), runs=runs).write.parquet(f"{folder}/steps")
+        folded.write.parquet(f"{folder}/folded")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    steps = spark.read.parquet(f"{folder}/steps")
-    beside = F.array_sort(F.collect_list(F.struct("step", "siblings")))
-    return steps.groupBy("leaf_no").agg(F.max_by("folded", "step").alias("folded_root"), beside.alias("beside")).select(
-        "leaf_no", "folded_root", F.aggregate("beside", F.lit(b""), lambda all_, one: F.concat(all_, one["siblings"])).alias("proof"))
+    return spark.read.parquet(f"{folder}/folded")
 
 
 def manifest_with_tampering(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +163,8 @@ def manifest_with_tampering(spark: SparkSession, folder: str) -> DataFrame:
     leaves = write_manifest(documents, work, F.unhex(leaf_digest(text=text)).alias("claimed"))
     leaves.write.parquet(f"{work}/leaves")
     leaves = spark.read.parquet(f"{work}/leaves")
-    return leaves.join(climb(leaves, work), "leaf_no").select(
+    folded = climb(leaves, work, keep=lambda proof: F.sha2(_hex(proof), 256))
+    return leaves.join(folded, "leaf_no").select(
         "doc_id", *[_hex(F.col(name)).alias(name) for name in ("leaf", "subroot", "root")],
-        F.sha2(_hex(F.col("proof")), 256).alias("proof_sha256"), _hex(F.col("folded_root")).alias("folded_root"),
+        F.col("proof").alias("proof_sha256"), _hex(F.col("folded_root")).alias("folded_root"),
         (F.col("folded_root") == F.col("root")).alias("verified"))

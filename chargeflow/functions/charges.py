@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.money import MONEY_TYPE
 
 _ONE_PERCENT = Decimal("0.01")
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def at_cents(amount: Column) -> Column:
@@ -53,9 +53,14 @@ def compat_charge(consumption: Column, rate: Column, cap: Column, floor: Column)
 
 def utc_year(ts: Column) -> Column:
     """Calendar year of a timestamp in UTC, whatever the session time zone."""
-    return F.year(F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int")))
+    return F.year(F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int")))
 
 
 def utc_day_start(ts: Column) -> Column:
     """First instant of the timestamp's UTC calendar day."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY) * _MICROS_PER_DAY)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_DAY) * MICROS_PER_DAY)
+
+
+def utc_month_start(ts: Column) -> Column:
+    """First day of the timestamp's UTC calendar month, as a date."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int")), "month")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeflow.functions.charges import utc_year
+from chargeflow.functions.charges import MICROS_PER_DAY, utc_month_start, utc_year
 from chargeflow.operators.quality import MAX_ID_LENGTH, id_counts, row_reason, stored
 
 READING_COLUMNS = ["id", "year", "sector", "stratum", "consumption", "file_name", "line_no", "loaded_at"]
@@ -130,3 +130,34 @@ def charge_versions(rated: DataFrame) -> DataFrame:
         F.lead("loaded_at").over(in_order).alias("valid_to"),
         *[F.col("_values." + c).alias(c) for c in VERSION_VALUES],
     )
+
+
+def monthly_closings(versions: DataFrame) -> DataFrame:
+    """Per month's end and billing year, the charges that were known then.
+
+    `versions` is what `charge_versions` returns. A version counts at every month's end from
+    its start to its replacement. It enters the totals of one month and leaves those of a
+    later one, so a long history costs two rows per version and not one per month; running
+    sums over the few months and years give the figures of each closing.
+    """
+    latest = Window.partitionBy("id").orderBy("version_no").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    known = versions.withColumn("_final", F.last("charge").over(latest))
+    figures = {
+        "n_readings": F.lit(1), "sum_charge": F.col("charge"), "final_charge": F.col("_final"),
+        "n_restated": (~F.col("charge").eqNullSafe(F.col("_final"))).cast("int"),
+    }
+    # The closing of a month is the first instant of the next one.
+    change = lambda at, sign: F.struct(F.add_months(utc_month_start(F.col(at)), 1).alias("month"), F.lit(sign).alias("sign"))
+    changes = known.withColumn("_change", F.explode(F.array(change("valid_from", 1), change("valid_to", -1)))).where("_change.month IS NOT NULL")
+    per_month = changes.groupBy("year", F.col("_change.month").alias("month")).agg(
+        *[F.sum(value * F.col("_change.sign")).alias(name) for name, value in figures.items()])
+    in_order = Window.partitionBy("year").orderBy("month")
+    last_closing = F.max("month").over(Window.partitionBy())
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last_closing)
+    steps = per_month.select("year", "month", until.alias("until"), *[F.sum(name).over(in_order).alias(name) for name in figures])
+    closings = steps.where("n_readings > 0").withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    return closings.select(
+        F.timestamp_micros(F.unix_date("month") * MICROS_PER_DAY).alias("closing"), "year",
+        F.col("n_readings").cast("bigint"), F.col("sum_charge").cast("decimal(38,2)"),
+        F.col("final_charge").cast("decimal(38,2)"), F.col("n_restated").cast("bigint"),
+    )

@@ -70,16 +70,21 @@ def rate_readings(readings: DataFrame, rules: RuleSet) -> DataFrame:
     return encode_sector(df, rules)
 
 
-def rerate_facts(facts: DataFrame, rules: RuleSet, charge_as: str, rate_as: str | None = None) -> DataFrame:
-    """Add the charge (and rate) that loaded facts get under `rules`, rated like readings
-    with the dimension's name of their sector. Stored rates and charges are left alone."""
+def rated_facts(facts: DataFrame, rules: RuleSet) -> DataFrame:
+    """Loaded facts rated like readings with the dimension's name of their sector; the fact
+    itself is in `_fact`."""
     names = rules.lookup("sectors", rules.sectors.select(F.col("sector_id").alias("_sid"), F.col("sector_name").alias("_sector")))
     as_readings = facts.join(names, F.col("sector_id") == F.col("_sid"), "left").select(
         F.struct(*facts.columns).alias("_fact"), "year", F.col("_sector").alias("sector"), "stratum", "consumption"
     )
-    rated = rate_readings(as_readings, rules)
+    return rate_readings(as_readings, rules)
+
+
+def rerate_facts(facts: DataFrame, rules: RuleSet, charge_as: str, rate_as: str | None = None) -> DataFrame:
+    """Add the charge (and rate) that loaded facts get under `rules`. Stored rates and
+    charges are left alone."""
     added = [F.col("charge").alias(charge_as)] + ([F.col("rate").alias(rate_as)] if rate_as else [])
-    return rated.select("_fact.*", *added)
+    return rated_facts(facts, rules).select("_fact.*", *added)
 
 
 def project_fact(rated: DataFrame) -> DataFrame:

@@ -48,3 +48,8 @@ def charge_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each reading's charge, numbered, with the time it was valid."""
     t = Tables(spark, root)
     return history.charge_versions(rate_readings(t.readings(), t.rules()))
+
+
+def monthly_closings(spark: SparkSession, root: str) -> DataFrame:
+    """Charges per billing year as known at each month's end, and what corrections made of them."""
+    return history.monthly_closings(charge_history(spark, root))

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.operators import loading, rating
+from chargeflow.operators import file_summaries, loading, rating, releases
 from chargeflow.operators.loading import FactStore
 from chargeflow.plans.quality import classified
 from chargeflow.session import work_dir
-from chargeflow.sources.tables import Tables
+from chargeflow.sources.tables import PROPOSED, Tables
 
 ID_BUCKETS = 16
 
@@ -104,3 +104,35 @@ def withdraw_file(spark: SparkSession, root: str, file_name: str = BULK_BACKFILL
     loading.write_load(loading.classify(rated), loaded)
     loading.withdraw_file(rated, loaded, file_name, kept)
     return loading.read_partitioned(spark, kept.facts, loading.FACT_SCHEMA)
+
+
+def release_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after a full load and the release of what passes under the proposed rules.
+
+    Both rule sets are validated before a table is written.
+    """
+    t = Tables(spark, root)
+    proposed = t.rules(prefix=PROPOSED)
+    store = FactStore(work_dir(spark, "release"))
+    loading.write_load(classified(spark, root), store)
+    releases.release_quarantine(t.readings(), proposed, store)
+    return releases.current_facts(spark, store)
+
+
+def _summaries_without(spark: SparkSession, root: str, file_name: str) -> DataFrame:
+    t = Tables(spark, root)
+    stored = file_summaries.FileSummaries(work_dir(spark, "summaries"))
+    stored.add(rating.rate_readings(t.readings(), t.rules()), "0")
+    stored.withdraw(spark, file_name)
+    return stored.read(spark)
+
+
+def sector_summary_after_withdrawal(spark: SparkSession, root: str, file_name: str = BULK_BACKFILL) -> DataFrame:
+    """Charges per sector without one file, from the summaries stored when the files were loaded."""
+    return file_summaries.sector_summary(_summaries_without(spark, root, file_name))
+
+
+def file_totals_after_withdrawal(spark: SparkSession, root: str, file_name: str = BULK_BACKFILL) -> DataFrame:
+    """Running totals per file without one file, from the summaries stored when the files were loaded."""
+    out = file_summaries.file_totals(_summaries_without(spark, root, file_name))
+    return out.select("seq", "file_name", "loaded_at", "n_rows", "sum_charge", "cum_rows", "cum_charge")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.money import parse_money_lenient, parse_percent_lenient
 from chargeflow.functions.text import sector_key, strip_blanks
-from chargeflow.operators import rating, reports
+from chargeflow.operators import neutral_tariffs, rating, reports
 from chargeflow.operators.lookups import encode_sector as _encode_sector
 from chargeflow.operators.lookups import join_cap as _join_cap
 from chargeflow.operators.lookups import join_floor as _join_floor
@@ -183,3 +183,10 @@ def rerate_by_rule_change(spark: SparkSession, root: str) -> DataFrame:
     facts = t.facts().select("sector_id", "year", "stratum", "consumption")
     both = rating.rerate_facts(rating.rerate_facts(facts, current, "current_charge"), proposed, "proposed_charge")
     return reports.rule_change(both)
+
+
+def revenue_neutral_tariffs(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector, the factor on the proposed tariffs at which the proposed rules bring in as
+    much as the current ones; refuses repeated keys and malformed values in either rule set."""
+    t = Tables(spark, root)
+    return neutral_tariffs.revenue_neutral_factors(t.facts(), t.rules(), t.rules(prefix=PROPOSED))

@@ -5,6 +5,7 @@ whole part is taken; the fraction is a probability. Two documents at a time exch
 words until one of them has probability 0 or 1. Each exchange keeps both expectations
 and the source's words, so all but one document of a group end up decided without
 moving the total. The documents left over meet in the next level of a reduction tree.
+The last one of a source is decided whole, and shorter documents take up the difference.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 GROUP_DOCUMENTS = 2_000  # documents that meet in one group of the first level
 FAN_IN = 1_000  # groups whose residuals meet in one group of the next level
-DECIDED = "source_rank long, bucket long, size long, copies long, fraction double"
+DECIDED = "source_rank long, bucket long, groups long, size long, copies long, fraction double"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -71,14 +72,40 @@ def settle(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> int:
     return left
 
 
-def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+def take_up(copies: np.ndarray, sizes: np.ndarray, last: int, fraction: float, most: int) -> np.ndarray:
+    """Copies of all documents, sorted from long to short, once the last open one is decided.
+
+    Taking it or not misses the target by a part of its words. The others, long ones first,
+    take up what they can of that, each between no and `most` copies. The choice that ends
+    nearer to the target stands.
+    """
+    choices = []
+    for taken in (0, 1):
+        tried, left = copies.copy(), sizes[last] * (fraction - taken)
+        tried[last] += taken
+        for i in np.flatnonzero((sizes > 0) & (sizes <= 2 * abs(left))):
+            more = min(max(round(left / sizes[i]), -tried[i]), most - tried[i]) if i != last else 0
+            tried[i] += more
+            left -= more * sizes[i]
+        choices.append((abs(left), taken, tried))
+    return min(choices, key=lambda choice: choice[:2])[2]
+
+
+def _settle_group(rows: pd.DataFrame, most: int) -> pd.DataFrame:
+    keys = list(rows.columns[: rows.columns.get_loc("source_rank")])
+    rows = rows.sort_values(keys).sort_values("size", ascending=False, kind="stable", ignore_index=True)
     open_rows = np.flatnonzero((rows["fraction"] > 0) & (rows["size"] > 0))
     if len(open_rows):
         rank, bucket = int(rows["source_rank"][0]), int(rows["bucket"][0])
         draws = np.random.default_rng([rank, bucket, len(rows)]).random(len(open_rows))
+        sizes = rows["size"].to_numpy(dtype=float)
         fractions = rows["fraction"].to_numpy(dtype=float)[open_rows]
-        settle(fractions, rows["size"].to_numpy(dtype=float)[open_rows], draws)
+        last = settle(fractions, sizes[open_rows], draws)
+        if rows["groups"][0] <= 1:
+            share, fractions[last] = fractions[last], 0
+            copies = rows["copies"].to_numpy(dtype=np.int64, copy=True)
+            copies[open_rows] += fractions.astype(np.int64)
+            rows["copies"], fractions = take_up(copies, sizes, open_rows[last], share, most), 0.0
         rows.loc[open_rows, "fraction"] = fractions
     return rows
 
@@ -104,24 +131,21 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     whole = F.floor(copies + 1e-12)
     groups = F.ceil(F.col("n_documents") / GROUP_DOCUMENTS)
     level = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", *keys, "source_rank", F.pmod(F.xxhash64("doc_id"), groups).alias("bucket"), "size",
+        "doc_id", *keys, "source_rank", F.pmod(F.xxhash64(*(keys or ["doc_id"])), groups).alias("bucket"), groups.alias("groups"), "size",
         whole.alias("copies"), F.greatest(copies - whole, F.lit(0.0)).alias("fraction"))
     types = dict(documents.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in ["doc_id", *keys]] + [DECIDED])
     most_documents = targets.agg(F.max("n_documents")).first()[0] or 0
     groups_left, n, decided = math.ceil(most_documents / GROUP_DOCUMENTS), 0, None
     while True:
-        level.groupBy("source_rank", "bucket").applyInPandas(_settle_group, schema).write.parquet(f"{folder}/level-{n}")
+        level.groupBy("source_rank", "bucket").applyInPandas(lambda rows: _settle_group(rows, most), schema).write.parquet(f"{folder}/level-{n}")
         done = spark.read.parquet(f"{folder}/level-{n}")
         residual = F.col("fraction").between(1e-9, 1 - 1e-9) & (F.col("size") > 0)
+        settled = done if groups_left <= 1 else done.where(~residual)
+        decided = settled if decided is None else decided.unionByName(settled)
         if groups_left <= 1:
-            chance = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 20)) / (1 << 20)
-            done = done.withColumn("fraction", F.when(residual, (chance < F.col("fraction")).cast("double")).otherwise(F.col("fraction")))
-            decided = done if decided is None else decided.unionByName(done)
             break
-        settled = done.where(~residual)
-        decided = settled if decided is None else decided.unionByName(settled)
-        level = done.where(residual).withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
+        level = done.where(residual).withColumn("bucket", F.floor(F.col("bucket") / FAN_IN)).withColumn("groups", F.ceil(F.col("groups") / FAN_IN))
         groups_left, n = math.ceil(groups_left / FAN_IN), n + 1
     taken = F.when(F.col("size") > 0, F.col("copies") + F.round("fraction").cast("long")).otherwise(0)
     return decided.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, "source_rank").select(

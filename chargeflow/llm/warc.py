@@ -42,7 +42,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 def warc_record(page_id, url, payload: bytes, size: int, digest: str, original) -> bytes:
     """One WARC record; a revisit keeps the HTTP header and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
     if url is not None:
         head.append("WARC-Target-URI: " + re.sub(r"[\r\n]+", " ", url))
@@ -62,7 +62,7 @@ def parse_record(record: bytes) -> dict:
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page = lambda name: fields[name][10:-1] if name in fields else None
+    page = lambda name: fields.get(name, "")[10:-1] or None
     if fields["WARC-Type"] == "response":
         if len(payload) != size or hashlib.sha1(payload).hexdigest() != digest:
             raise ValueError(f"damaged record of page {page('WARC-Record-ID')}")
@@ -75,7 +75,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads of 1000 bytes or more, the one with the largest page_id
     keeps it and the others refer to it. A null html is an empty payload, a null url has no
-    header. An empty table writes no archive and gives an empty index.
+    header. Rows without a page_id, and equal rows that share the largest one, keep their
+    payload. An empty table writes no archive and gives an empty index.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     repeated.select(F.col("digest").alias("payload_key"), "original").write.parquet(f"{folder}/repeated")
     # Short payloads are never shared; their own ids spread them over the join's tasks.
-    key = F.when(F.col("bytes") >= LEAST_REVISIT_BYTES, F.col("digest")).otherwise(F.col("page_id").cast("string"))
+    key = F.when(F.col("bytes") >= LEAST_REVISIT_BYTES, F.col("digest")).otherwise(F.coalesce(F.col("page_id").cast("string"), "digest"))
     joined = rows.withColumn("payload_key", key).join(spark.read.parquet(f"{folder}/repeated"), "payload_key", "left")
     original = F.when(F.col("original") != F.col("page_id"), F.col("original"))
 
@@ -139,7 +140,7 @@ def read_records(index: DataFrame, columns: list[str] | None = None) -> DataFram
     payload_digest, payload_bytes and payload (empty for a revisit), or some of them.
 
     Ranges of one archive are spread over tasks in stretches, so a large archive is read
-    by many tasks at once.
+    by many tasks at once, in as many as the bytes to read ask for.
     """
     kind = dict(index.dtypes)["page_id"]
     schema = RECORD.format(id="string")
@@ -149,7 +150,9 @@ def read_records(index: DataFrame, columns: list[str] | None = None) -> DataFram
         for batch in batches:
             yield pd.DataFrame([{k: r[k] for k in wanted} for r in map(parse_record, read_ranges(batch))], columns=wanted)
 
-    stretches = index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / (4 * MOST_READ)))
+    size = index.agg(F.sum("length")).first()[0] or 0
+    stretch = F.floor(F.col("offset") / MOST_READ)
+    stretches = index.select("file", "offset", "length").repartition(size // MOST_READ + 1, "file", stretch)
     kept = ", ".join(c for c in schema.split(", ") if c.split()[0] in wanted)
     records = stretches.sortWithinPartitions("file", "offset").mapInPandas(read, kept).select(*wanted)
     return records.select([F.col(c).cast(kind).alias(c) if c in ("page_id", "refers_to") else F.col(c) for c in wanted])

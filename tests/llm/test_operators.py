@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,23 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    rows = [(10 * s + i, source, "w " * (400 if i == 0 else 7 + 5 * i)) for s, source in enumerate("abcdef") for i in range(10)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for s in range(6):
+        own = [r for r in mixed if r.doc_id // 10 == s]
+        assert len(own) == 10 and all(0 <= r.copies <= 3 and r.taken == r.copies * r.size for r in own)
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 12
+
+
+def test_the_choice_nearer_to_the_target_stands():
+    sizes = np.array([100.0, 30.0, 20.0, 3.0])
+    # 40 words are wanted of the long document: 30 + 3 * 3 come nearest to them.
+    assert mixing.take_up(np.zeros(4, dtype=int), sizes, 0, 0.4, 3).tolist() == [0, 1, 0, 3]
+    # Alone, a document is taken if more than half of it is wanted.
+    assert [mixing.take_up(np.zeros(1, dtype=int), sizes[:1], 0, f, 3).tolist() for f in (0.4, 0.6)] == [[0], [1]]
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 90)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -96,3 +114,10 @@ def test_archives_give_back_every_page(spark, scratch):
         data = (html or "").encode()
         assert (found[page_id].payload_bytes, found[page_id].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert bytes(found[page_id].payload) == (b"" if page_id == 1 else data)
+
+
+def test_pages_without_an_id_keep_their_payload(spark, scratch):
+    pages = [(None, "u", "long " * 300), (None, None, "short"), (4, "u", "long " * 300), (3, "u", "long " * 300), (4, "u", "long " * 300)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
+    found = sorted((r.page_id or 0, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_records(index).collect())
+    assert found == [(0, "response", None, 5), (0, "response", None, 1500), (3, "revisit", 4, 1500), (4, "response", None, 1500), (4, "response", None, 1500)]

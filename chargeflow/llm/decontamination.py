@@ -110,8 +110,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     # Shared seeds that occur c times in the item cover at most c * LEAST_WORDS of its words.
     pairs = seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id", "n_words").agg(
         F.sum("times").alias("shared")).where(F.col("shared") * LEAST_WORDS >= F.col("n_words") * coverage)
-    texts = pairs.select("doc_id", "item_id").join(hits.select("doc_id", F.col("words").alias("text")), "doc_id").join(
-        items.select("item_id", F.col("words").alias("item")), "item_id")
+    pairs.select("doc_id", "item_id").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    # Most documents share only a stray phrase with the benchmark; their words stay where they are.
+    paired = bit_map(pairs, F.xxhash64("doc_id"))
+
+    def in_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[marked(paired, batch["hash"].to_numpy(dtype=np.int64).view(np.uint64)), ["key", "text"]]
+
+    kind = dict(hits.dtypes)["doc_id"]
+    likely = hits.select(F.col("doc_id").cast("string").alias("key"), F.xxhash64("doc_id").alias("hash"), F.col("words").alias("text")).mapInPandas(
+        in_pairs, "key string, text binary").select(F.col("key").cast(kind).alias("doc_id"), "text")
+    texts = pairs.join(likely, "doc_id").join(items.select("item_id", F.col("words").alias("item")), "item_id")
 
     @F.pandas_udf("coverage double, n_tiles int")
     def tiled(item: pd.Series, text: pd.Series) -> pd.DataFrame:

@@ -16,6 +16,7 @@ from chargeflow.llm.near_duplicates import near_duplicate_components
 from chargeflow.llm.pii import mask_personal_data
 from chargeflow.llm.toxicity import THRESHOLD, is_held_out, toxicity, train
 from chargeflow.session import work_dir
+from chargeflow.sources.tables import ROW_REF, with_row_ref
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +36,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no item of the benchmark.
+
+    Each row is judged by its own text, whatever id it has, or none: the row's place in
+    its file stands in for the id.
+    """
+    rows = with_row_ref(docs).withColumn("row", F.concat_ws("#", f"{ROW_REF}.file", f"{ROW_REF}.index"))
+    found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

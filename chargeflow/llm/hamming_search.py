@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from chargeflow._shipping import ship_by_value
-from chargeflow.session import work_dir
+from chargeflow.session import shuffle_partitions, work_dir
 
 ship_by_value(__name__)
 
 NEIGHBOURS = 10
 BLOCK_CODES = 32_768  # codes whose tables a task holds
 BLOCK_QUERIES = 1_024
+PAIR_WAVES = 8  # most search tasks per shuffle partition of the session
 # Bytes by the number of their bits: xor with a segment gives the values at that radius.
 MASKS = [np.array([v for v in range(256) if v.bit_count() == r]) for r in range(9)]
 
@@ -107,7 +108,9 @@ def search_codes(codes: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> Dat
                     found.append(pd.DataFrame({"query_id": own, "vec_id": ids[places], "place": places, "distance": distances}))
                 yield pd.concat(found)
 
-    pairs = asking.join(index, "block").select("ids", "codes", "query_ids", "query_codes").repartition(n_blocks * n_queries)
+    # One pair of blocks per task would be millions of tasks for large tables.
+    tasks = min(n_blocks * n_queries, PAIR_WAVES * shuffle_partitions(spark))
+    pairs = asking.join(index, "block").select("ids", "codes", "query_ids", "query_codes").repartition(tasks)
     near = pairs.mapInPandas(search, "query_id long, vec_id long, place long, distance int").groupBy(
         "query_id", "vec_id", "place").agg(F.min("distance").alias("distance"))
     best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))), 1, k).alias("best"))

@@ -4,10 +4,13 @@
 2. Alike sets share one of their rarest runs, so only those are compared (a fifth of a
    set for 80 %). How common a run is comes from a table of fixed size; any order is
    correct, this one keeps passages that many documents quote from bringing them together.
+   Most runs occur in one document; they are told apart first and stay where they are.
 3. Each class is compared with the first class of every run it shares. That connects a
    group of copies by as many links as it has members, not by all its pairs.
 4. Runs that still join different components go through the R-tree, which yields the
-   pairs whose count vectors allow the similarity. What remains is verified.
+   pairs whose count vectors allow the similarity.
+5. Outlines of a few bits per run rule out most pairs that are not alike; the texts of
+   the others are compared.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow._shipping import ship_by_value
-from chargeflow.llm.bit_map import bit_map, marked
-from chargeflow.llm.count_tree import CountTree, group_counts, may_be_alike, pack_counts, unpack_counts
+from chargeflow.llm.bit_map import bit_map, bits_for, marked
+from chargeflow.llm.count_tree import CountTree, group_counts, pack_counts, unpack_counts
 from chargeflow.llm.text_hashes import run_hashes, word_hashes
 from chargeflow.session import work_dir
 
@@ -32,6 +35,7 @@ RUN_WORDS = 5
 PERCENT = 80
 CELLS = 1 << 20  # of the table that counts runs
 BLOCK_ROWS = 4096  # classes of one run that meet in one task
+RUNS_PER_SHARE = 1 << 21  # runs that are searched together for repeated ones
 
 
 def run_set(text: str | None) -> np.ndarray:
@@ -39,6 +43,23 @@ def run_set(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(word_hashes((text or "").encode()), RUN_WORDS))
 
 
+def outline(runs: np.ndarray) -> bytes:
+    """One bit per cell, set where an odd number of the runs fall; two to four cells a run.
+
+    Two sets differ in at least as many runs as their outlines differ in bits.
+    """
+    cells = max(1 << (2 * len(runs)).bit_length(), 64)
+    odd = np.bincount((runs % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many runs the sets with these outlines differ at least."""
+    a, b = sorted((np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)), key=len)
+    # Halves laid over each other are the outline in half as many cells.
+    return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
+
+
 def _common_runs(texts: DataFrame) -> np.ndarray:
     """Per cell, the binary magnitude of how often its runs occur; 0 for all usual cells.
 
@@ -60,7 +81,7 @@ def _common_runs(texts: DataFrame) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """Per row: id, n (set size), digest of the set, counts and rare (the runs to compare)."""
+    """Per row: id, n (set size), digest of the set, counts, outline and rare (the runs to compare)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -69,10 +90,39 @@ def _signatures(texts: DataFrame, common: np.ndarray, percent: int) -> DataFrame
                 n = len(runs)
                 order = np.lexsort((runs, common[(runs % np.uint64(CELLS)).astype(np.int64)]))
                 rare = runs[order[: n - -(-percent * n // 100) + 1]]
-                out.append((name, n, hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), pack_counts(group_counts(runs)), rare.view(np.int64)))
-            yield pd.DataFrame(out, columns=["id", "n", "digest", "counts", "rare"])
+                out.append((name, n, hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), pack_counts(group_counts(runs)), outline(runs), rare.view(np.int64)))
+            yield pd.DataFrame(out, columns=["id", "n", "digest", "counts", "outline", "rare"])
+
+    return texts.mapInPandas(sign, "id long, n long, digest binary, counts binary, outline binary, rare array<long>")
+
 
-    return texts.mapInPandas(sign, "id long, n long, digest binary, counts binary, rare array<long>")
+def _repeated_runs(signed: DataFrame, folder: str) -> bytes:
+    """A bit map of the rare runs that occur more than once.
+
+    Runs travel as four bytes each, packed by share of the hash values, and at most twice
+    from each batch, however common they are. A run taken for another one is only kept longer.
+    """
+    n_runs = signed.agg(F.sum(F.size("rare"))).first()[0] or 0
+    shares = np.uint64(n_runs // RUNS_PER_SHARE + 1)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = np.sort(np.concatenate([np.empty(0, dtype=np.int64), *batch["rare"]]).view(np.uint64))
+            runs = runs[(np.arange(len(runs)) < 2) | (runs != np.roll(runs, 2))]
+            share = ((runs >> np.uint64(32)) % shares).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            found, starts = np.unique(share[order], return_index=True)
+            parts = np.split(runs[order].astype(np.uint32), starts[1:]) if len(found) else []
+            yield pd.DataFrame({"share": found, "runs": [part.tobytes() for part in parts]})
+
+    def repeated(packed: pd.DataFrame) -> pd.DataFrame:
+        runs, n = np.unique(np.frombuffer(b"".join(packed["runs"]), dtype=np.uint32), return_counts=True)
+        return pd.DataFrame({"run": runs[n > 1].astype(np.int64)})
+
+    signed.select("rare").mapInPandas(pack, "share long, runs binary").groupBy("share").applyInPandas(
+        repeated, "run long").write.parquet(f"{folder}/repeated")
+    found = signed.sparkSession.read.parquet(f"{folder}/repeated")
+    return bit_map(found, F.col("run"), bits_for(found.count()))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: str, percent: int) -> DataFrame:
@@ -80,15 +130,16 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: st
     spark = pairs.sparkSession
 
     @F.pandas_udf("boolean")
-    def possible(n_a: pd.Series, counts_a: pd.Series, n_b: pd.Series, counts_b: pd.Series) -> pd.Series:
-        side = lambda n, counts, c: {"least": n.to_numpy(), "most": n.to_numpy(), "counts": unpack_counts(counts), "first": c, "last": c}
-        return pd.Series(may_be_alike(side(n_a, counts_a, 0), side(n_b, counts_b, 1), percent))
-
-    about = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}"))
-    pairs.join(about("a"), "a").join(about("b"), "b").where(possible("n_a", "counts_a", "n_b", "counts_b")).select(
-        "a", "b").write.parquet(f"{folder}/possible")
+    def possible(n_a: pd.Series, outline_a: pd.Series, n_b: pd.Series, outline_b: pd.Series) -> pd.Series:
+        differ = np.array([least_difference(a, b) for a, b in zip(outline_a, outline_b)], dtype=np.int64)
+        # With sizes a and b and overlap o, o / (a + b - o) >= p bounds the difference a + b - 2 * o.
+        return pd.Series((100 + percent) * differ <= (100 - percent) * (n_a + n_b).to_numpy(), dtype=bool)
+
+    about = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("outline").alias(f"outline_{c}"))
+    pairs.join(about("a"), "a").join(about("b"), "b").where(possible("n_a", "outline_a", "n_b", "outline_b")).select(
+        "a", "b").distinct().write.parquet(f"{folder}/possible")
     left = spark.read.parquet(f"{folder}/possible")
-    wanted = bit_map(left.select(F.explode(F.array("a", "b")).alias("id")).distinct(), F.xxhash64("id"))
+    wanted = bit_map(left.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"), bits_for(2 * left.count()))
 
     def in_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,7 +186,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         turn += 1
 
 
-def _across_components(shared: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _across_components(shared: DataFrame, components: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a run, lie in different components and may be alike."""
     placed = shared.join(components, "id", "left").select("run", "id", "row", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("run").agg(
@@ -146,7 +197,7 @@ def _across_components(shared: DataFrame, components: DataFrame, classes: DataFr
     blocks = F.ceil(F.col("n_rows") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     met = placed.join(mixed.select("run", "n_rows"), "run").select("run", "id", "row", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    rows = met.join(classes.select("row", "n", "counts"), "row").select(
+    rows = met.join(signed.select("row", "n", "counts"), "row").select(
         F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "id", "component", "n", "counts")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,25 +242,25 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
         F.min("id").alias("first"), F.min_by("row", "id").alias("row")).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
     # One row per class, however often its text is repeated; an id with several texts can have several.
-    signed.join(digests.select("row"), "row").select("id", "row", "n", "counts", "rare").write.parquet(f"{folder}/classes")
+    signed.select("id", "row", "n", "outline").join(digests.select("row"), "row").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    runs = classes.select("id", "row", F.explode("rare").alias("run"))
-    runs.groupBy("run").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("run", "leader").write.parquet(f"{folder}/leaders")
-    leaders = spark.read.parquet(f"{folder}/leaders")
-    may_be_shared = bit_map(leaders, F.col("run"))
+    repeated = _repeated_runs(signed, folder)
 
-    def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [rare[marked(may_be_shared, rare.view(np.uint64))] for rare in batch["rare"]]
-            yield pd.DataFrame({"id": batch["id"], "row": batch["row"], "rare": kept})
-
-    likely = classes.select("id", "row", "rare").mapInPandas(keep_shared, "id long, row long, rare array<long>")
-    likely.select("id", "row", F.explode("rare").alias("run")).join(leaders, "run").write.parquet(f"{folder}/shared")
+            batch["rare"] = [rare[marked(repeated, rare.view(np.uint64))] for rare in batch["rare"]]
+            yield batch[batch["rare"].map(len) > 0]
+
+    likely = signed.select("id", "row", "rare").mapInPandas(keep_repeated, "id long, row long, rare array<long>")
+    likely.join(digests.select("row"), "row").select("id", "row", F.explode("rare").alias("run")).write.parquet(f"{folder}/likely")
+    likely = spark.read.parquet(f"{folder}/likely")
+    leaders = likely.groupBy("run").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("run", "leader")
+    likely.join(leaders, "run").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     to_leader = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(to_leader, classes, texts, f"{folder}/leader", percent)
     components = connected_components(links, f"{folder}/leader")
-    crossing = _across_components(shared, components, classes, percent)
+    crossing = _across_components(shared, components, signed, percent)
     links = links.unionByName(_verified(crossing, classes, texts, f"{folder}/crossing", percent))
     components = connected_components(links, f"{folder}/all")
     members = signed.select("id", "n", "digest").join(digests.select("digest", "first"), "digest", "left").select(

@@ -132,11 +132,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, folder: st
     @F.pandas_udf("boolean")
     def possible(n_a: pd.Series, outline_a: pd.Series, n_b: pd.Series, outline_b: pd.Series) -> pd.Series:
         differ = np.array([least_difference(a, b) for a, b in zip(outline_a, outline_b)], dtype=np.int64)
+        differ = np.maximum(differ, (n_a - n_b).abs().to_numpy())
         # With sizes a and b and overlap o, o / (a + b - o) >= p bounds the difference a + b - 2 * o.
         return pd.Series((100 + percent) * differ <= (100 - percent) * (n_a + n_b).to_numpy(), dtype=bool)
 
-    about = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("outline").alias(f"outline_{c}"))
-    pairs.join(about("a"), "a").join(about("b"), "b").where(possible("n_a", "outline_a", "n_b", "outline_b")).select(
+    # Sizes come first: they are short, and the outline of a long text says little about a short one.
+    about = lambda c, *names: classes.select(F.col("id").alias(c), *[F.col(name).alias(f"{name}_{c}") for name in names])
+    sizes = pairs.join(about("a", "n"), "a").join(about("b", "n"), "b").where(
+        f"{percent} * n_a <= 100 * n_b AND {percent} * n_b <= 100 * n_a").select("a", "b").distinct()
+    sizes.join(about("a", "n", "outline"), "a").join(about("b", "n", "outline"), "b").where(possible("n_a", "outline_a", "n_b", "outline_b")).select(
         "a", "b").distinct().write.parquet(f"{folder}/possible")
     left = spark.read.parquet(f"{folder}/possible")
     wanted = bit_map(left.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"), bits_for(2 * left.count()))

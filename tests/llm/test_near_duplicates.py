@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from chargeflow.llm.near_duplicates import near_duplicate_components
+from chargeflow.llm.near_duplicates import least_difference, near_duplicate_components, outline
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -64,3 +65,14 @@ def test_rows_that_all_occur_twice_are_linked_like_single_ones(spark):
     rows = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] * 2, SCHEMA).coalesce(1)
     found = near_duplicate_components(rows).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == sorted([(i, 3 if i == 4 else i) for i in texts] * 2)
+
+
+def test_outlines_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for n, m, shared in [(0, 3, 0), (1, 1, 1), (40, 33, 30), (500, 620, 490), (900, 900, 0), (5000, 60, 60)]:
+        runs = rng.integers(0, 2**63, n + m - shared, dtype=np.int64).astype(np.uint64)
+        a, b = runs[:n], runs[n - shared:]
+        found = least_difference(outline(a), outline(b))
+        assert found <= n + m - 2 * shared
+        if n == m == 900:
+            assert found > (n + m) / 4  # unlike sets of one size look unlike

@@ -3,8 +3,8 @@
 Each row is accepted or rejected with the first reason that applies. Among valid
 rows sharing an id the earliest arrival (loaded_at, file_name, line_no, then the
 physical row) is accepted, so exactly one copy of a line loaded twice gets in.
-Only ids that occur more than once, or were loaded before, are joined back to the
-rows. They are stored first, which lets adaptive execution split a very frequent id.
+Only rows whose id may occur more than once, or was loaded before, are shuffled for it.
+The contested ids are stored first, which lets adaptive execution split a very frequent id.
 
 Writes are idempotent: a load owns the folder of its `load_id` in the fact and
 quarantine tables and replaces it whole, and records the files it loaded last, so a
@@ -30,6 +30,8 @@ from chargeflow.sources.tables import ROW_REF, with_row_ref
 LOAD_ID = "load_id"
 ID_BUCKET = versions.BUCKET
 DEFAULT_ID_BUCKETS = 256
+# Rows of a filter of ids; 2,048 ids to a row keep it sharp (functions/bitmaps.py).
+ID_PARTS = 4096
 # The load that holds what a withdrawal kept; loads and increments are numbered.
 KEPT = "kept"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "id", "reason"]
@@ -55,16 +57,22 @@ def classify(
     as duplicate_id; keep="last" accepts the latest. Valid rows whose id is in
     loaded_ids (ids loaded before) are rejected with loaded_reason.
 
-    The first (or last) arrival per id is a partial aggregate over the valid rows.
-    Rejected rows, those without an id among them, take a join key of their own, so
-    they spread over partitions instead of meeting under one key.
+    Only rows that may share their id with another row, or with a loaded one, are
+    shuffled to compare their arrivals (`_contestable_ids`); the others keep their reason.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
-    df = with_row_ref(rated).withColumn("reason", row_reason(rated))
+    bits, hashed = _contestable_ids(rated, loaded_ids), F.xxhash64("id")
+    shared = F.col("id").isNotNull() & F.col("_bits").isNotNull() & F.forall(
+        text_bits(hashed), lambda place: is_set(F.col("_bits"), place))
+    split = with_row_ref(rated).join(F.broadcast(bits), text_part(hashed, ID_PARTS) == F.col("_part"), "left").withColumn(
+        "_shared", F.coalesce(shared, F.lit(False))).drop("_part", "_bits")
+    alone, several = (split.where(kept).drop("_shared").withColumn("reason", row_reason(rated))
+                      for kept in (~F.col("_shared"), F.col("_shared")))
+
     pick = F.min if keep == "first" else F.max
     chosen = (
-        df.where(F.col("reason").isNull())
+        several.where(F.col("reason").isNull())
         .groupBy(F.col("id").alias("_cid"))
         .agg(pick(arrival_key()).alias("_chosen"), F.count(F.lit(1)).alias("_n"))
     )
@@ -74,14 +82,27 @@ def classify(
     else:
         chosen = chosen.withColumn("_loaded_id", F.lit(None).cast("string"))
     contested = stored(chosen.where((F.col("_n") > 1) | F.col("_loaded_id").isNotNull()))
-    key = F.when(F.col("reason").isNull(), F.col("id")).otherwise(F.xxhash64(ROW_REF).cast("string"))
-    marked = df.withColumn("_key", key).join(contested, F.col("_key") == F.col("_cid"), "left")
     reason = F.coalesce(
         F.col("reason"),
         F.when(F.col("_loaded_id").isNotNull(), F.lit(loaded_reason)),
         F.when(arrival_key() != F.col("_chosen"), F.lit("duplicate_id")),
     )
-    return marked.withColumn("reason", reason).drop("_key", "_cid", "_chosen", "_n", "_loaded_id")
+    marked = several.join(contested, F.col("id") == F.col("_cid"), "left").withColumn("reason", reason)
+    return alone.unionByName(marked.drop("_cid", "_chosen", "_n", "_loaded_id"))
+
+
+def _contestable_ids(rows: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
+    """A filter of the ids that occur more than once in `rows` or are loaded, at most 16 MB.
+
+    Ids are counted by their hash, which is all that is shuffled of them. The filter may let
+    other ids pass, but misses none.
+    """
+    counted = rows.where("id IS NOT NULL").groupBy(F.xxhash64("id").alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counted.where("_n > 1").select("_hash")
+    if loaded_ids is not None:
+        repeated = repeated.unionByName(loaded_ids.select(F.xxhash64("id").alias("_hash")))
+    bits = repeated.select(text_part(F.col("_hash"), ID_PARTS).alias("_part"), F.explode(text_bits(F.col("_hash"))).alias("_bit"))
+    return stored(bits.groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
@@ -104,8 +125,7 @@ class FactStore:
 
     root: str
     buckets: int = 64
-    # Rows of the filter of loaded ids; 2,048 ids to a row keep it sharp (functions/bitmaps.py).
-    id_parts: int = 4096
+    id_parts: int = ID_PARTS
 
     @property
     def facts(self) -> str:
@@ -262,7 +282,7 @@ def withdraw_file(rated: DataFrame, store: FactStore, file_name: str, into: Fact
         .where(F.col("_first.file_name") == file_name).select("_owned")
     )
     is_owned = F.col("id") == F.col("_owned")
-    others = rows.where(F.col("file_name") != file_name).join(owned, is_owned, "left_semi")
+    others = stored(rows.where(F.col("file_name") != file_name).join(owned, is_owned, "left_semi"))
     again = stored(classify(others).select(*dict.fromkeys([*QUARANTINE_COLUMNS, *FACT_COLUMNS])))
 
     facts = read_partitioned(spark, store.facts, FACT_SCHEMA).join(owned, is_owned, "left_anti")

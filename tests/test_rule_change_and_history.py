@@ -6,6 +6,8 @@ from decimal import Decimal as D
 
 from rules_fixture import TARIFFS, rule_frames
 
+from pyspark.sql import functions as F
+
 from chargeflow.operators import history, loading, outliers, rating, reports
 from chargeflow.sources.rules import load_rules
 from chargeflow.sources.tables import with_row_ref
@@ -105,3 +107,18 @@ def test_late_files_do_not_depend_on_the_increments(spark, scratch):
                 arrivals.note_arrivals(frame(spark, rows[start:end]), number, path)
         got = arrivals.late_files(spark, path).drop("trigger_id").collect()
         assert sorted(map(tuple, got)) == [("f2", T[1], T[3], 3), ("f5", T[4], T[5], 2)]
+
+
+def test_only_readings_that_may_share_an_id_are_moved_to_compare_arrivals(spark):
+    rows = [reading(f"id{i}", 100.0, "f1", i, T[0]) for i in range(200)] + [reading("id7", 300.0, "f2", 1, T[1])]
+    readings = frame(spark, rows).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        got = loading.classify(rating.rate_readings(readings, load_rules(*rule_frames(spark)))).select(
+            "id", "consumption", "reason", "task", F.spark_partition_id().alias("now")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["id"], r["consumption"]) for r in got if r["reason"] is None) == sorted((f"id{i}", D("100.00")) for i in range(200))
+    assert [(r["id"], r["consumption"], r["reason"]) for r in got if r["reason"]] == [("id7", D("300.00"), "duplicate_id")]
+    assert sum(r["task"] != r["now"] for r in got) <= 2 + 1  # one more id may look repeated

@@ -243,8 +243,11 @@ def loaded_ids(spark: SparkSession, store: FactStore, for_ids: DataFrame, exclud
         likely = asked.join(seen.groupBy("part").agg(F.bitmap_or_agg("bits").alias("bits")), "part").where(maybe()).drop("bits")
         found = likely.join(seen, "part").where(maybe()).select(LOAD_ID, ID_BUCKET).distinct()
         paths |= {f"{store.facts}/{LOAD_ID}={row[LOAD_ID]}/{ID_BUCKET}={row[ID_BUCKET]}" for row in found.collect()}
-    # A load's accepted rows need not fill the bucket that a false find names.
-    filled = [path for path in sorted(paths) if folders.exists(spark, path)]
+    # A load's accepted rows need not fill the bucket that a false find names. One listing of each
+    # load tells, where asking for every bucket takes longer with each load.
+    there = {f"{store.facts}/{load}/{name}" for load in {path.split("/")[-2] for path in paths}
+             for name in folders.names(spark, f"{store.facts}/{load}")}
+    filled = sorted(paths & there)
     return spark.read.schema("id string").parquet(*filled) if filled else spark.createDataFrame([], "id string")
 
 

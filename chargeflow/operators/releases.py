@@ -69,7 +69,7 @@ def release_quarantine(readings: DataFrame, rules: RuleSet, store: FactStore) ->
     lines = readings.join(held.distinct(), _LINE, "left_semi").dropDuplicates(_LINE)
     rows = with_row_ref(stored(held.join(lines, _LINE, "left")))
     earlier = loading.loaded_ids(spark, store, rows, exclude_load=load_id)
-    loading.write_load(loading.classify(rate_readings(rows, rules), loaded_ids=earlier), store, load_id)
-    loading.write_seen_ids(spark, store, load_id)
+    written = loading.write_load(loading.classify(rate_readings(rows, rules), loaded_ids=earlier), store, load_id)
+    loading.write_seen_ids(written, store, load_id)
     names = [(name,) for name in _current(spark, store.quarantine, done, replaced)]
     loading.write_partition(spark.createDataFrame(names, "replaced string").coalesce(1), _notes(store), load_id)

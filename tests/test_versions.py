@@ -87,3 +87,14 @@ def test_merge_of_readings_sets_refused_rows_aside(spark, table):
     assert {r["id"]: r["consumption"] for r in merged.collect()} == {**dict.fromkeys(OLD, 1.0), "id1": 300.0}
     rejected = loading.read_partitioned(spark, loading.rejected_by_merge(table), loading.QUARANTINE_SCHEMA)
     assert sorted((r["line_no"], r["reason"]) for r in rejected.collect()) == [(3, "unknown_sector"), (4, "missing_id")]
+
+
+def test_publishing_reads_no_rows_back(spark, table, monkeypatch):
+    before = versions.current(spark, table)
+    rows = facts(spark, {"id1": 7.0}).withColumn(versions.BUCKET, loading.id_bucket(before.buckets))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "read", property(lambda _: pytest.fail("rows were read back")))
+        after = versions.publish(rows, table, before.buckets, before, keep=True)
+    changed = {bucket for bucket in after.folders if after.folders[bucket] != before.folders.get(bucket)}
+    assert changed == {r[versions.BUCKET] for r in rows.collect()} and after.folders.keys() == before.folders.keys()
+    assert charges(after.read(spark, changed)) == {"id1": 7.0}
